@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # controls, the file/group/record/unit separators, NEL and the no-break space.
 WS = r"[\s\u001C-\u001F\u0085\u00A0]"
 
+# The same whitespace as a set of characters, for Spark's native trim.
+WS_CHARS = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0"
+
 # A label starts with its code: leading ASCII digits followed by whitespace.
 CODE_PREFIX = rf"^([0-9]+){WS}+"
 
@@ -34,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing whitespace, including tabs and no-break spaces."""
-    return F.regexp_replace(_col(c), rf"^{WS}+|{WS}+$", "")
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def extract_code(label: Column | str) -> Column:
@@ -49,12 +52,37 @@ def pad_code(code: Column | str, width: int = 5) -> Column:
     return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, "0"))
 
 
-def strip_code(label: Column | str) -> Column:
-    """Remove a leading code and its whitespace, then trim the rest."""
-    return trim_ws(F.regexp_replace(_col(label), CODE_PREFIX, ""))
+def strip_code(label: Column | str, code: Column | None = None) -> Column:
+    """Remove a leading code and its whitespace, then trim the rest.
+
+    When the code was already extracted (``code``), the label is cut after
+    it without running the regex again: the whitespace that follows the code
+    is removed by the trim."""
+    lab = _col(label)
+    if code is None:
+        return trim_ws(F.regexp_replace(lab, CODE_PREFIX, ""))
+    rest = F.when(code.isNotNull(), F.substring(lab, F.length(code) + F.lit(1), F.lit(1 << 30)))
+    return trim_ws(rest.otherwise(lab))
+
+
+def trailing_article(stripped: Column | str) -> Column:
+    """The trailing article of a stripped name, or ``''`` when it has none.
+    Names without a comma skip the regex."""
+    s = _col(stripped)
+    return F.when(F.instr(s, ",") > 0, F.regexp_extract(s, TRAILING_ARTICLE, 2)).otherwise(
+        F.when(s.isNotNull(), F.lit(""))
+    )
+
 
+def article_base(stripped: Column | str) -> Column:
+    """The text before the trailing article's comma, untrimmed."""
+    s = _col(stripped)
+    return F.when(F.instr(s, ",") > 0, F.regexp_extract(s, TRAILING_ARTICLE, 1))
 
-def normalize_name(stripped: Column | str) -> Column:
+
+def normalize_name(
+    stripped: Column | str, article: Column | None = None, base: Column | None = None
+) -> Column:
     """Display name of a label whose code is already stripped.
 
     The first matching rule wins, and rules never combine:
@@ -62,10 +90,13 @@ def normalize_name(stripped: Column | str) -> Column:
        elided ``l'`` / ``l´`` give ``L'Alfa`` with no space);
     2. a bilingual ``A/B`` keeps the trimmed text before the first slash;
     3. anything else is returned unchanged.
+
+    ``article`` and ``base`` may be passed as columns computed in an earlier
+    projection, so each regex runs once per row.
     """
     s = _col(stripped)
-    base = trim_ws(F.regexp_extract(s, TRAILING_ARTICLE, 1))
-    article = F.regexp_extract(s, TRAILING_ARTICLE, 2)
+    article = trailing_article(s) if article is None else article
+    base = trim_ws(article_base(s) if base is None else base)
     moved = F.when(
         F.lower(article).isin(*ELIDED_ARTICLES), F.concat(F.lit("L'"), base)
     ).otherwise(
@@ -77,7 +108,7 @@ def normalize_name(stripped: Column | str) -> Column:
         )
     )
     return (
-        F.when(s.rlike(TRAILING_ARTICLE), moved)
+        F.when(article != "", moved)
         .when(F.instr(s, "/") > 0, trim_ws(F.substring_index(s, "/", 1)))
         .otherwise(s)
     )

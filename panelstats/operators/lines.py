@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import (
-    clean_name,
+    article_base,
     extract_code,
     normalize_name,
     pad_code,
     strip_code,
+    trailing_article,
     trim_ws,
 )
 from panelstats.functions.numeric import is_unparseable_number, parse_locale_number, parse_period
@@ -76,20 +77,28 @@ def parsed_lines(lines: DataFrame, deliveries: DataFrame, distinct: bool = True)
         F.lit(True).alias("delivered"),
     )
     joined = lines.join(files, ["batch_id", "source_file"], "left")
-    code = extract_code("municipios")
-    code5 = pad_code(code)
-    province5 = pad_code("province_code")
-    return joined.select(
+    # Three projections, each referring to the previous one's columns, so
+    # every regex runs once per row (an expensive expression used several
+    # times is not inlined into the next projection).
+    with_code = joined.select("*", extract_code("municipios").alias("code"))
+    step1 = with_code.select("*", strip_code("municipios", F.col("code")).alias("_stripped"))
+    step2 = step1.select(
+        "*",
+        pad_code("code").alias("code5"),
+        trailing_article("_stripped").alias("_article"),
+        article_base("_stripped").alias("_base"),
+    )
+    return step2.select(
         "batch_id",
         "line_no",
         "source_file",
-        code.alias("code"),
-        code5.alias("code5"),
-        clean_name("municipios").alias("name"),
+        "code",
+        "code5",
+        normalize_name("_stripped", F.col("_article"), F.col("_base")).alias("name"),
         trim_ws("sexo").alias("sex"),
         parse_period("periodo").alias("period"),
         parse_locale_number("total").alias("total"),
-        F.coalesce(code5 == province5, F.lit(False)).alias("is_subtotal"),
+        F.coalesce(F.col("code5") == pad_code("province_code"), F.lit(False)).alias("is_subtotal"),
         "sexo",
         "municipios",
         "periodo",
@@ -144,12 +153,21 @@ def usable_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 def extract_area_codes(lines: DataFrame) -> DataFrame:
     """Every distinct label with its code and padded code."""
     labels = lines.select("municipios").filter(F.col("municipios").isNotNull()).distinct()
-    code = extract_code("municipios")
-    return labels.select("municipios", code.alias("code"), pad_code(code).alias("code5"))
+    coded = labels.select("municipios", extract_code("municipios").alias("code"))
+    return coded.select("municipios", "code", pad_code("code").alias("code5"))
 
 
 def normalize_area_names(lines: DataFrame) -> DataFrame:
     """Every distinct label with its stripped text and display name."""
     labels = lines.select("municipios").filter(F.col("municipios").isNotNull()).distinct()
     stripped = labels.select("municipios", strip_code("municipios").alias("stripped"))
-    return stripped.select("municipios", "stripped", normalize_name("stripped").alias("name"))
+    parts = stripped.select(
+        "*",
+        trailing_article("stripped").alias("_article"),
+        article_base("stripped").alias("_base"),
+    )
+    return parts.select(
+        "municipios",
+        "stripped",
+        normalize_name("stripped", F.col("_article"), F.col("_base")).alias("name"),
+    )

@@ -24,8 +24,11 @@ MODES = ["level", "change"]
 
 
 def _last_line_of(category: str) -> Column:
-    """Ordering that is set only on lines of one category: the last line wins."""
-    return F.when(F.col("sexo") == category, F.struct("line_no", "batch_id"))
+    """Ordering that is set only on lines of one category: the last line wins.
+
+    A file is one batch, so its line number alone orders its lines; a plain
+    bigint ordering keeps the aggregate hash-based (no sort)."""
+    return F.when(F.col("sexo") == category, F.col("line_no"))
 
 
 def pivot_lines(parsed: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

@@ -63,8 +63,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    Parquet splits only at row-group boundaries, so a small file with one
+    row group is read by one task; the label parsing that follows is CPU
+    bound, so such an input is redistributed round-robin first. A large
+    input (many files or row groups) is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def register_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "register_lines")
+    return spread(read_table(spark, base_dir, "register_lines"))
 
 
 def deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
