@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.functions.numeric import is_finite, scale_position, trunc_long
+from panelstats.functions.numeric import is_finite, round_half_even, scale_position, trunc_long
 from panelstats.operators.ranking import top_k_within
 from panelstats.operators.summary import largest_by, smallest_by, value_range
 
@@ -245,3 +245,55 @@ def subtotal_reconciliation(parsed: DataFrame) -> DataFrame:
         difference.alias("difference"),
         (difference == 0).alias("matches"),
     )
+
+
+def province_share(panel: DataFrame) -> DataFrame:
+    """Each area's share of its province's population per year, in percent
+    rounded as the dashboard rounds; null when the province total is zero.
+
+    The province totals are a partial-then-final aggregate (one row per
+    province and year) joined back on its key, so a province holding most
+    areas is never gathered into one task as a window partition would be.
+    """
+    rows = panel.filter(F.col("period").isNotNull())
+    totals = rows.groupBy("province_code", "period").agg(F.sum("total").alias("province_total"))
+    joined = rows.join(totals, ["province_code", "period"], "inner")
+    share = F.when(
+        F.col("province_total") != 0,
+        round_half_even(F.col("total") / F.col("province_total") * F.lit(100.0)),
+    )
+    return joined.select(
+        "code5", "period", "province_code", "name", "total", "province_total", share.alias("share")
+    )
+
+
+def area_growth_summary(panel: DataFrame) -> DataFrame:
+    """Per area: first and last year present, population in each, number of
+    years, and the compound annual growth rate between them in percent
+    (rounded as the dashboard rounds). The rate is null for a single year or
+    a first population that is not positive. One hash aggregate per area."""
+    rows = panel.filter(F.col("period").isNotNull())
+    per_area = rows.groupBy("code5").agg(
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+        F.min_by("total", "period").alias("first_total"),
+        F.max_by("total", "period").alias("last_total"),
+        F.count(F.lit(1)).alias("periods"),
+    )
+    span = (F.col("last_period") - F.col("first_period")).cast("double")
+    rate = F.when(
+        (span > 0) & (F.col("first_total") > 0),
+        round_half_even(
+            (F.pow(F.col("last_total") / F.col("first_total"), F.lit(1.0) / span) - F.lit(1.0))
+            * F.lit(100.0)
+        ),
+    )
+    return per_area.select(
+        "code5",
+        "first_period",
+        "last_period",
+        "first_total",
+        "last_total",
+        "periods",
+        rate.alias("annual_growth"),
+    )

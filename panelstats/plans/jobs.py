@@ -77,6 +77,14 @@ def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return pn.build_panel(*_inputs(spark, base_dir))
 
 
+def _reused_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-export panel written once and read back. Views that read the
+    panel more than once (rows and period axis) read the files instead of
+    parsing and pivoting the lines again; the table is not split by period,
+    since these views read every year."""
+    return save_and_reload(_panel(spark, base_dir), new_output_dir(spark, "panel_views"))
+
+
 def build_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-export panel, written stored by period."""
     return save_and_reload(_panel(spark, base_dir), new_output_dir(spark, "panel"), ["period"])
@@ -103,11 +111,11 @@ def previous_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def previous_period_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pn.previous_period_join(_panel(spark, base_dir))
+    return pn.previous_period_join(_reused_panel(spark, base_dir))
 
 
 def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pn.percent_change_rows(pn.previous_period_join(_panel(spark, base_dir)))
+    return pn.percent_change_rows(pn.previous_period_join(_reused_panel(spark, base_dir)))
 
 
 def percent_change(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,7 +212,10 @@ def join_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def map_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    drawn = maps.join_boundaries(_coded(spark, base_dir), _chosen_features(spark, base_dir))
+    """Labels need only to know that a feature exists, so the match is a semi
+    join on the feature codes and no geometry is read."""
+    codes = _chosen_features(spark, base_dir).select(F.col("mun_code").alias("code"))
+    drawn = _coded(spark, base_dir).join(codes, ["code"], "left_semi")
     return maps.with_map_labels(drawn).select(
         "source_file",
         "period",
@@ -219,9 +230,16 @@ def map_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def choropleth_layer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Map layers of every export, year and metric, written as a table."""
-    layer = maps.choropleth_layer(_coded(spark, base_dir), _chosen_features(spark, base_dir))
-    return save_and_reload(layer, new_output_dir(spark, "choropleth"), ["period"])
+    """Map layers of every export, year and metric.
+
+    The layer is stored as two tables: its rows keyed by code, stored by
+    period, and the features parsed once. The returned layer joins them, so
+    each polygon is written once rather than once per file, year and mode.
+    """
+    chosen = _chosen_features(spark, base_dir)
+    rows = maps.choropleth_rows(_coded(spark, base_dir), chosen)
+    stored = save_and_reload(rows, new_output_dir(spark, "choropleth"), ["period"])
+    return maps.attach_geometry(stored, chosen)
 
 
 # --- deliveries ------------------------------------------------------------
@@ -301,12 +319,13 @@ def current_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stored_current_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The national panel as a written table, read once by the jobs below."""
-    return current_panel(spark, base_dir)
+    """The national panel written once (not split by period) for the jobs
+    below that read it more than once: rows, national year axis, latest year."""
+    return save_and_reload(_current_panel(spark, base_dir), new_output_dir(spark, "current_views"))
 
 
 def current_percent_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rev.current_percent_change(_current_panel(spark, base_dir))
+    return rev.current_percent_change(_stored_current_panel(spark, base_dir))
 
 
 def province_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -326,7 +345,15 @@ def approx_area_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_growth_areas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return nat.top_growth_areas(rev.current_percent_change(_current_panel(spark, base_dir)))
+    return nat.top_growth_areas(rev.current_percent_change(_stored_current_panel(spark, base_dir)))
+
+
+def province_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nat.province_share(_stored_current_panel(spark, base_dir))
+
+
+def area_growth_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nat.area_growth_summary(_current_panel(spark, base_dir))
 
 
 def national_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,7 +417,10 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         maps.latest_features(bnd.ingest_boundaries(tables.boundary_files(spark, base_dir))),
         os.path.join(out, "features"),
     )
-    outputs["choropleth_layer"] = maps.choropleth_layer(coded, chosen)
+    # Map layers are stored as their rows keyed by code plus the features
+    # table, which holds each polygon once (see ``choropleth_layer``).
+    outputs["features"] = chosen
+    outputs["choropleth_layer"] = maps.choropleth_rows(coded, chosen)
     written = []
     for name, df in outputs.items():
         path = os.path.join(out, name)

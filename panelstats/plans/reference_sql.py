@@ -561,6 +561,46 @@ SELECT code5, sex, period,
 FROM logged
 """
 
+PROVINCE_SHARE_SQL = "WITH " + NATIONAL_CTE + """,
+ptot AS (
+  SELECT province_code, period, sum(total) AS province_total
+  FROM cpanel WHERE period IS NOT NULL GROUP BY province_code, period
+)
+SELECT p.code5, p.period, p.province_code, p.name, p.total, t.province_total,
+       CASE WHEN t.province_total <> 0
+            THEN round_even(p.total / t.province_total * 100 * 100, 0) / 100 + 0.0 END AS share
+FROM cpanel p JOIN ptot t ON t.province_code = p.province_code AND t.period = p.period
+"""
+
+AREA_GROWTH_SUMMARY_SQL = "WITH " + NATIONAL_CTE + """
+SELECT code5, min(period) AS first_period, max(period) AS last_period,
+       arg_min(total, period) AS first_total, arg_max(total, period) AS last_total,
+       count(*) AS periods,
+       CASE WHEN max(period) > min(period) AND arg_min(total, period) > 0 THEN
+         round_even((pow(arg_max(total, period) / arg_min(total, period),
+                         1.0 / (max(period) - min(period))) - 1) * 100 * 100, 0) / 100 + 0.0
+       END AS annual_growth
+FROM cpanel WHERE period IS NOT NULL GROUP BY code5
+"""
+
+FEED_DAILY_VOLUME_SQL = """
+WITH feed AS (
+  SELECT batch_id, CAST(published_at AS DATE) AS day, declared_lines,
+         coalesce(received_at > published_at + INTERVAL 1 DAY, false) AS late
+  FROM deliveries WHERE kind = 'feed'
+),
+days AS (
+  SELECT day, count(*) AS files, CAST(sum(declared_lines) AS BIGINT) AS declared FROM feed GROUP BY day
+),
+counted AS (
+  SELECT f.day, count(*) AS lines, count(*) FILTER (WHERE f.late) AS late_lines
+  FROM (SELECT DISTINCT batch_id, line_no FROM register_lines) l JOIN feed f USING (batch_id)
+  GROUP BY f.day
+)
+SELECT d.day, d.files, d.declared, coalesce(c.lines, 0) AS lines, coalesce(c.late_lines, 0) AS late_lines
+FROM days d LEFT JOIN counted c USING (day)
+"""
+
 ORACLES = {
     "parse_register_lines": PARSE_REGISTER_LINES_SQL,
     "dedupe_double_loads": DEDUPE_DOUBLE_LOADS_SQL,
@@ -606,4 +646,7 @@ ORACLES = {
     "export_revision_summary": EXPORT_REVISION_SUMMARY_SQL,
     "detect_resent_exports": DETECT_RESENT_EXPORTS_SQL,
     "revision_log": REVISION_LOG_SQL,
+    "province_share": PROVINCE_SHARE_SQL,
+    "area_growth_summary": AREA_GROWTH_SUMMARY_SQL,
+    "feed_daily_volume": FEED_DAILY_VOLUME_SQL,
 }

@@ -32,9 +32,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # The shared folder comes from the session; only an unset one gets a
+    # scratch folder of the test run.
+    path = session.conf.get("spark.checkpoint.dir", None) or os.path.join(scratch, "shared")
+    session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()
 
