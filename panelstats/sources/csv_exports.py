@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelstats.operators.frames import trim_headers
 from panelstats.session import shared_dir
 
 # Header names of the register export and the column each one feeds.
@@ -46,7 +47,7 @@ def read_stat_csv(
     skipped by the CSV reader and are not counted.
     """
     if schema is None:
-        names = [c.strip() for c in _reader(spark, sep, encoding).csv(path).columns]
+        names = trim_headers(_reader(spark, sep, encoding).csv(path)).columns
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     else:
         schema = T.StructType([T.StructField(f.name.strip(), T.StringType()) for f in schema.fields])
