@@ -115,7 +115,7 @@ def current_percent_change(panel: DataFrame) -> DataFrame:
     national panel; an area missing from that year gets null."""
     axis = national_axis(panel)
     w = Window.partitionBy("code5").orderBy(F.col("period").asc_nulls_last())
-    joined = panel.join(F.broadcast(axis), ["period"], "left")
+    joined = panel.join(axis, ["period"], "left")
     lag_period = F.lag("period").over(w)
     prev_total = F.when(lag_period == F.col("prev_period"), F.lag("total").over(w))
     rows = joined.select("code5", "period", "name", "total", "prev_period", prev_total.alias("prev_total"))
