@@ -41,15 +41,19 @@ def trim_ws(c: Column | str) -> Column:
 
 
 def extract_code(label: Column | str) -> Column:
-    """Leading digits of a label when whitespace follows them, else null."""
-    code = F.regexp_extract(_col(label), CODE_PREFIX, 1)
-    return F.when(code != "", code)
+    """Leading digits of a label when whitespace follows them, else null.
+
+    The anchored pattern matches at most once; taking element 0 of all
+    matches gives null without a second evaluation of the regex (filters on
+    derived columns are pushed into the parse with this expression inlined).
+    """
+    return F.get(F.regexp_extract_all(_col(label), F.lit(CODE_PREFIX), 1), 0)
 
 
 def pad_code(code: Column | str, width: int = 5) -> Column:
     """Left-pad a code with zeros to ``width`` characters; never truncates."""
     c = _col(code)
-    return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, "0"))
+    return F.lpad(c, F.greatest(F.length(c), F.lit(width)), "0")
 
 
 def strip_code(label: Column | str, code: Column | None = None) -> Column:

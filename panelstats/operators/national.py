@@ -157,9 +157,11 @@ def boundary_coverage(panel: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _area_lines(ingested: DataFrame) -> DataFrame:
-    return ingested.filter(
-        ~F.col("is_subtotal") & F.col("code5").isNotNull() & F.col("name").isNotNull()
-    )
+    """Area lines of usable lines: not subtotals and with a code. Usable lines
+    always have a label, hence a name. The code test is on the unpadded
+    code, which is null exactly when the padded one is and costs fewer
+    regex evaluations once the filter is pushed into the parse."""
+    return ingested.filter(~F.col("is_subtotal") & F.col("code").isNotNull())
 
 
 def homonym_names(ingested: DataFrame) -> DataFrame:
@@ -186,7 +188,7 @@ def area_name_changes(ingested: DataFrame) -> DataFrame:
 def code_format_variants(parsed: DataFrame) -> DataFrame:
     """Areas whose code is written in two or more forms (``3004``/``03004``).
     ``parsed`` holds one row per (batch_id, line_no)."""
-    rows = parsed.filter(~F.col("is_subtotal") & F.col("code5").isNotNull())
+    rows = parsed.filter(~F.col("is_subtotal") & F.col("code").isNotNull())
     per_code = rows.groupBy("code5").agg(
         F.sort_array(F.collect_set("code")).alias("forms"),
         F.count(F.lit(1)).alias("lines"),
@@ -220,7 +222,7 @@ def subtotal_reconciliation(parsed: DataFrame) -> DataFrame:
         .filter(F.col("subtotal").isNotNull())
     )
     per_area = (
-        parsed.filter(~F.col("is_subtotal") & F.col("code5").isNotNull())
+        parsed.filter(~F.col("is_subtotal") & F.col("code").isNotNull())
         .groupBy(*keys, "code5")
         .agg(F.max_by(F.col("total"), last).alias("total"))
     )

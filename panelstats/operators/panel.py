@@ -55,7 +55,7 @@ def build_panel(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def pivot_categories(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each export's panel keyed by padded code, so homonyms stay apart."""
-    parsed = parsed_lines(lines, deliveries, distinct=False).filter(F.col("code5").isNotNull())
+    parsed = parsed_lines(lines, deliveries, distinct=False).filter(F.col("code").isNotNull())
     wide = pivot_lines(parsed, ["source_file", "code5", "period"], carry=["name"])
     return wide.select("source_file", "code5", "period", "name", "total", "men", "women")
 

@@ -38,7 +38,7 @@ PANEL_COLUMNS = ["code5", "period", "province_code", "name", "total", "men", "wo
 def figure_lines(ingested: DataFrame) -> DataFrame:
     """Lines that carry an area figure: not subtotals, with a code and a total."""
     return ingested.filter(
-        ~F.col("is_subtotal") & F.col("code5").isNotNull() & F.col("total").isNotNull()
+        ~F.col("is_subtotal") & F.col("code").isNotNull() & F.col("total").isNotNull()
     )
 
 
