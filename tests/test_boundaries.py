@@ -244,3 +244,21 @@ def test_coverage_counts_repeated_features(spark):
         "12002": (True, 0, "register_only"),
         "3004": (False, 1, "boundary_only"),
     }
+
+
+def test_join_boundaries_matches_chosen_features(spark, base):
+    coded = {
+        (r["source_file"], r["period"], r["mode"], r["name"]): (r["code"], r["value"])
+        for r in jobs.attach_codes(spark, base).collect()
+    }
+    chosen = _chosen(base)
+    want = {k: (code, value, chosen[code]) for k, (code, value) in coded.items() if code in chosen}
+    got = {
+        (r["source_file"], r["period"], r["mode"], r["name"]): (r["code"], r["value"], _geom(r["geometry"]))
+        for r in jobs.join_boundaries(spark, base).collect()
+    }
+    assert got.keys() == want.keys()
+    for key, (code, value, geom) in want.items():
+        g = got[key]
+        assert g[0] == code and g[2] == geom, key
+        assert g[1] == value or (math.isnan(g[1]) and math.isnan(value)), key
