@@ -167,6 +167,12 @@ def _coded(spark: SparkSession, base_dir: str) -> DataFrame:
     return maps.attach_codes(_snapshot(spark, base_dir), maps.code_lookup(lines, files))
 
 
+def _reused_coded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coded snapshot rows written once and read back, for maps that read
+    them several times (ranking for the range, positions, layer rows)."""
+    return save_and_reload(_coded(spark, base_dir), new_output_dir(spark, "coded_views"))
+
+
 def attach_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _coded(spark, base_dir)
 
@@ -180,7 +186,7 @@ def value_range_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scale_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    coded = _coded(spark, base_dir)
+    coded = _reused_coded(spark, base_dir)
     return maps.scale_positions(coded, summ.value_range(coded)).select(
         "source_file", "period", "mode", "name", "code", "value", "vmin", "vmax", "position"
     )
@@ -237,7 +243,7 @@ def choropleth_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     each polygon is written once rather than once per file, year and mode.
     """
     chosen = _chosen_features(spark, base_dir)
-    rows = maps.choropleth_rows(_coded(spark, base_dir), chosen)
+    rows = maps.choropleth_rows(_reused_coded(spark, base_dir), chosen)
     stored = save_and_reload(rows, new_output_dir(spark, "choropleth"), ["period"])
     return maps.attach_geometry(stored, chosen)
 
@@ -412,7 +418,9 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         "period_report": summ.period_report(snapshot),
         "ranked_table": summ.ranked_table(snapshot),
     }
-    coded = maps.attach_codes(snapshot, maps.code_lookup(lines, files))
+    coded = save_and_reload(
+        maps.attach_codes(snapshot, maps.code_lookup(lines, files)), os.path.join(out, "coded")
+    )
     chosen = save_and_reload(
         maps.latest_features(bnd.ingest_boundaries(tables.boundary_files(spark, base_dir))),
         os.path.join(out, "features"),
