@@ -73,3 +73,25 @@ def test_figures_push_filters_to_the_scan(spark):
     lines = tables.register_lines(spark, data_dir("sf0.001"))
     plan = plan_of(lines.filter("source_file = 'x'").select("line_no"))
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,x)]" in plan, plan
+
+
+def _filter_conditions(plan) -> list[str]:
+    found = []
+    if plan.nodeName() == "Filter":
+        found.append(plan.condition().sql())
+    children = plan.children()
+    for i in range(children.size()):
+        found += _filter_conditions(children.apply(i))
+    return found
+
+
+def test_filters_do_not_evaluate_the_display_name(inputs):
+    lines, files, _ = inputs
+    frames = {
+        "lookup": maps.code_lookup(lines, files),
+        "areas": national.homonym_names(ln.usable_lines(lines, files)),
+    }
+    for name, df in frames.items():
+        conditions = _filter_conditions(df._jdf.queryExecution().optimizedPlan())
+        assert conditions, name
+        assert not any("els|les" in c for c in conditions), name
