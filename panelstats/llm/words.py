@@ -13,8 +13,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 BLOCK_BYTES = 1 << 20
-SPACES = np.zeros(256, dtype=bool)
-SPACES[[9, 10, 11, 12, 13, 32]] = True
+# The kind of every byte; a word ends where the kind changes, and kind 0 is white space.
+WORDS = np.ones(256, dtype=np.uint8)
+WORDS[[9, 10, 11, 12, 13, 32]] = 0
+# The same, with runs of ASCII punctuation as words of their own.
+WORDS_AND_MARKS = WORDS.copy()
+WORDS_AND_MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
 
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -43,12 +47,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _hash_block(block: list[bytes], lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(block: list[bytes], lower: bool, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     joined = b" ".join([b"", *block, b""])
     data = np.frombuffer(joined.lower() if lower else joined, dtype=np.uint8)
-    space = SPACES[data]
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
+    kind = kinds[data]
+    edges = np.flatnonzero(kind[1:] != kind[:-1]) + 1
+    is_word = kind[edges[:-1]] != 0
+    starts, ends = edges[:-1][is_word], edges[1:][is_word]
     up, down = powers(len(data))
     sums = np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * down[starts])
@@ -56,7 +61,9 @@ def _hash_block(block: list[bytes], lower: bool) -> tuple[np.ndarray, np.ndarray
     return hashes, np.searchsorted(starts, firsts)
 
 
-def hashed_words(texts: Sequence[str | None], lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(
+    texts: Sequence[str | None], lower: bool = False, kinds: np.ndarray = WORDS
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each block of texts: the index of its first text, the hashes of all
     its words in order, and where each text's words begin (one more entry than
     texts). A null text has no words. ``lower`` folds A-Z only."""
@@ -66,12 +73,12 @@ def hashed_words(texts: Sequence[str | None], lower: bool = False) -> Iterator[t
     for i, text in enumerate(texts):
         data = b"" if text is None else text.encode()
         if raw and size + len(data) > BLOCK_BYTES:
-            yield first, *_hash_block(raw, lower)
+            yield first, *_hash_block(raw, lower, kinds)
             first, raw, size = i, [], 0
         raw.append(data)
         size += len(data) + 1
     if raw:
-        yield first, *_hash_block(raw, lower)
+        yield first, *_hash_block(raw, lower, kinds)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
