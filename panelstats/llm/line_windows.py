@@ -44,11 +44,13 @@ def repeated_line_positions(docs: DataFrame, id_col: str = "doc_id", text_col: s
     )
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", drop_emptied: bool = False
+) -> DataFrame:
     """``docs`` without lines inside later copies of three-line windows.
 
     Columns and their order stay. A document whose lines are all copies keeps
-    its row with an empty text, and one of fewer than three lines is never
+    its row with an empty text, or goes if ``drop_emptied`` is set. One of fewer than three lines is never
     changed, nor is a null text or a row with a null id. Rows that share an id
     count as one document.
     """
@@ -59,6 +61,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = F.split(text, "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "covered")
     rest = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    if drop_emptied:
+        joined = joined.filter(F.col("covered").isNull() | (F.trim(rest) != ""))
     return joined.select(
         *[
             (F.when(F.col("covered").isNull(), text).otherwise(rest) if c == text_col else F.col("row")[c]).alias(c)

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelstats.llm.benchmark_leaks import benchmark_leaks, leak_finders
+from panelstats.llm.importance import resample
 from panelstats.llm.language_mixture import identify_languages, learn_languages
 from panelstats.llm.line_windows import drop_repeated_lines
 from panelstats.llm.near_duplicates import near_duplicates
+from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text
 from panelstats.llm.quality_rules import BASE_RULES, passes, rule_bits, rule_ledger
 from panelstats.llm.secret_scan import scan_secrets
@@ -87,3 +90,25 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat earlier three-line windows."""
     return drop_repeated_lines(read(spark, folder, "documents"))
+
+
+def document_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log importance for the labelled target, and whether the draw takes it."""
+    drawn = resample(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return drawn.select("doc_id", "log_importance", "kept")
+
+
+def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with that item."""
+    docs = read(spark, folder, "documents")
+    return benchmark_leaks(docs, leak_finders(docs, read(spark, folder, "benchmark")))
+
+
+def vocabulary_ranks() -> dict[bytes, int]:
+    """The byte-level vocabulary in the folder named by ``TOKENIZER_DIR``."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in training sequences of 1,024 tokens."""
+    return pack_documents(read(spark, folder, "documents"), vocabulary_ranks())
