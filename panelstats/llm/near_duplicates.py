@@ -8,7 +8,7 @@ false candidates go without their texts being read. What remains is confirmed
 on the full shingle sets.
 
 Only links that can still join two groups are examined: first every text with
-the smallest text of one of its buckets, then, in buckets that still hold
+the one that is smallest in most of its buckets, then, in buckets that still hold
 several groups, the texts outside the largest group with all others. A group
 of n copies costs n comparisons, not n squared.
 """
@@ -159,9 +159,10 @@ def near_duplicates(
             sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b"
         )
 
-    to_first = shared.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    nearest = with_sketches(to_first).filter(_sketches_agree("sketch_a", "sketch_b", threshold))
-    stars = materialized(confirmed(nearest.groupBy("a").agg(F.min("b").alias("b"))))
+    named_by = shared.filter("id <> first").groupBy("id", "first").count()
+    nearest = named_by.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("count", (-F.col("first")).alias("back"))).alias("top"))
+    to_first = nearest.select("a", (-F.col("top.back")).alias("b"))
+    stars = materialized(confirmed(with_sketches(to_first).filter(_sketches_agree("sketch_a", "sketch_b", threshold)).select("a", "b")))
     groups = connected_components(stars)
 
     def grouped(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
