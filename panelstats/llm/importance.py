@@ -83,7 +83,7 @@ def learn_importance(
         .select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     )
     parts = texts.mapInPandas(_count, "bucket long, n long, n_target long")
-    learned = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
+    learned = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow().to_pandas()
     raw, seen, weights = np.zeros((3, GRAMS))
     raw[learned["bucket"]], seen[learned["bucket"]] = learned["n"], learned["n_target"]
     for part in (slice(None, BUCKETS), slice(BUCKETS, None)):

@@ -67,7 +67,7 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     parts = rows.mapInPandas(_count, "lang string, bucket long, n long")
-    learned = parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    learned = parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     languages = sorted(learned["lang"].unique())
     counts = np.full((BUCKETS, len(languages)), 0.5)
     counts[learned["bucket"], np.searchsorted(languages, learned["lang"])] += learned["n"]

@@ -206,7 +206,7 @@ def pack_documents(
                 found[np.unique(np.frombuffer(rest, dtype="<u2"))] += 1
         yield pd.DataFrame({"token": np.flatnonzero(found), "n": found[found > 0]})
 
-    counted = waiting.select("rest").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counted = waiting.select("rest").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     documents, tokens = waiting.agg(F.count("*"), F.sum(F.length("rest") / 2)).first()
     frequency = np.zeros(1 << 16)
     frequency[counted["token"]] = counted["n"]
