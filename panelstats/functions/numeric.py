@@ -23,7 +23,7 @@ def parse_locale_number(text: Column | str, thousands: str = ".", decimal: str =
     becomes a point; the result must then be ``digits[.digits]`` or it is null
     (so ``''``, ``..`` and ``NaN`` are null)."""
     canonical = F.translate(_col(text), decimal + thousands, ".")
-    return F.when(canonical.rlike(r"^[0-9]+(\.[0-9]+)?$"), canonical.try_cast("double"))
+    return F.when(canonical.rlike(r"^[0-9]+(\.[0-9]+)?\z"), canonical.try_cast("double"))
 
 
 def is_unparseable_number(text: Column | str) -> Column:
@@ -35,7 +35,7 @@ def is_unparseable_number(text: Column | str) -> Column:
 def parse_period(text: Column | str) -> Column:
     """A year written as digits only -> int; anything else -> null."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def round_half_even(x: Column | str, scale: int = 2) -> Column:

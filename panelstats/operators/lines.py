@@ -144,6 +144,11 @@ def quarantine_bad_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def is_usable(reason: str) -> F.Column:
+    """Whether a checked line can be loaded; one with an unreadable total can, as a missing figure."""
+    return F.col(reason).isNull() | (F.col(reason) == "bad_total")
+
+
 def usable_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Typed, deduplicated lines that pass every check, with ``published_at``."""
     checked = with_quarantine_reason(parsed_lines(lines, deliveries))

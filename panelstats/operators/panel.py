@@ -139,7 +139,9 @@ def select_metric(changes: DataFrame) -> DataFrame:
     )
 
 
-def period_slice(panel: DataFrame) -> DataFrame:
-    """Each file's rows at the greatest non-null year of its panel."""
+def period_slice(panel: DataFrame, period: int | None = None) -> DataFrame:
+    """Each file's rows at ``period``, by default the greatest non-null year of its panel."""
+    if period is not None:
+        return panel.filter(F.col("period") == period).select(*PANEL_COLUMNS)
     latest = panel.groupBy("source_file").agg(F.max("period").alias("period"))
     return panel.join(latest, ["source_file", "period"], "inner").select(*PANEL_COLUMNS)

@@ -43,9 +43,17 @@ def _headline_aggs() -> list[Column]:
     ]
 
 
-def period_report(snapshot: DataFrame) -> DataFrame:
+def period_report(snapshot: DataFrame, period: int | None = None, mode: str | None = None) -> DataFrame:
     """One headline row per (file, year, mode): population, areas, mean, and
-    the largest and smallest area by population (never by the change)."""
+    the largest and smallest area by population (never by the change).
+
+    ``period`` and ``mode`` choose one year and one of ``level`` and ``change``.
+    The choice never alters a row, as changes are taken before it.
+    """
+    if period is not None:
+        snapshot = snapshot.filter(F.col("period") == period)
+    if mode is not None:
+        snapshot = snapshot.filter(F.col("mode") == mode)
     return snapshot.groupBy(*VIEW_KEYS).agg(F.max("metric").alias("metric"), *_headline_aggs()).select(
         *VIEW_KEYS,
         "metric",

@@ -4,12 +4,15 @@ Layout under the target folder, one partition per load run:
 
 - ``lines/load_id=<run>``: typed usable lines of the run's batches;
 - ``quarantine/load_id=<run>``: raw lines that failed a check, with a reason;
-- ``batches/load_id=<run>``: the batch ids the run loaded, written last.
+- ``batches/load_id=<run>``: the batches the run loaded with the number of
+  their lines it saw, written last.
 
-The ``batches`` log is the commit record. A run first skips every batch the
-log already names, and readers only see runs present in the log, so a run
+The ``batches`` log is the commit record. A run skips every batch that has no
+more lines than the log says, and readers only see what the log names, so a run
 that stopped half-way leaves nothing visible and its batches are loaded again
-by the next run. Rerunning over the same input loads nothing twice.
+by the next run. A batch that has grown, or whose delivery row came after its
+lines, is loaded anew and replaces what was there. Rerunning over the same
+input loads nothing twice.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelstats.operators.lines import INGESTED_COLUMNS, parsed_lines, with_quarantine_reason
+from panelstats.operators.lines import INGESTED_COLUMNS, is_usable, parsed_lines, with_quarantine_reason
 
 QUARANTINE_COLUMNS = [
     "batch_id",
@@ -36,7 +39,13 @@ QUARANTINE_COLUMNS = [
 ]
 
 LOG_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("load_id", T.StringType())]
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("delivered", T.BooleanType()),
+        T.StructField("load_no", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+    ]
 )
 
 
@@ -64,11 +73,13 @@ def _remove_own_staging(spark: SparkSession, path: str) -> None:
 
 
 def loaded_batches(spark: SparkSession, target: str) -> DataFrame:
-    """The committed log: one row per loaded batch with its run id."""
+    """The committed log: one row per loaded batch with its latest run."""
     path = os.path.join(target, "batches")
     if not _exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    latest = F.max(F.struct("load_no", "lines", "delivered", "load_id")).alias("latest")
+    return log.groupBy("batch_id").agg(latest).select("batch_id", *[f"latest.{c}" for c in LOG_SCHEMA.names[1:]])
 
 
 def _committed(spark: SparkSession, target: str, table: str, schema: T.StructType) -> DataFrame:
@@ -76,17 +87,27 @@ def _committed(spark: SparkSession, target: str, table: str, schema: T.StructTyp
     full = T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
     if not _exists(spark, path):
         return spark.createDataFrame([], full).drop("load_id")
-    runs = loaded_batches(spark, target).select("load_id").distinct()
+    loads = loaded_batches(spark, target).select("batch_id", "load_id")
     rows = spark.read.schema(full).parquet(path)
-    return rows.join(runs, ["load_id"], "left_semi").drop("load_id")
+    return rows.join(loads, ["batch_id", "load_id"], "left_semi").drop("load_id")
 
 
 def ingest_register_lines(
     spark: SparkSession, lines: DataFrame, deliveries: DataFrame, target: str
 ) -> IngestResult:
-    """Load every batch of ``lines`` not yet in the log at ``target``."""
+    """Load every batch of ``lines`` that the log at ``target`` lacks or that
+    has changed since. Lines whose only fault is an unreadable total are loaded
+    with a null total, and quarantined too."""
     log = loaded_batches(spark, target)
-    fresh = lines.join(log.select("batch_id"), ["batch_id"], "left_anti")
+    load_no = (log.agg(F.max("load_no")).first()[0] or 0) + 1
+    present = (
+        lines.groupBy("batch_id")
+        .agg(F.countDistinct("line_no").alias("lines"))
+        .join(deliveries.select("batch_id", F.lit(True).alias("delivered")).distinct(), "batch_id", "left")
+        .withColumn("delivered", F.coalesce("delivered", F.lit(False)))
+    )
+    changed = present.join(log.select("batch_id", "lines", "delivered"), ["batch_id", "lines", "delivered"], "left_anti")
+    fresh = lines.join(changed.select("batch_id"), "batch_id", "left_semi")
     load_id = uuid.uuid4().hex
     checked = with_quarantine_reason(parsed_lines(fresh, deliveries)).withColumn(
         "load_id", F.lit(load_id)
@@ -95,7 +116,7 @@ def ingest_register_lines(
     stage = os.path.join(target, "_staging", load_id)
     checked.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    staged.filter(F.col("reason").isNull()).select(*INGESTED_COLUMNS, "load_id").write.mode(
+    staged.filter(is_usable("reason")).select(*INGESTED_COLUMNS, "load_id").write.mode(
         "append"
     ).partitionBy("load_id").parquet(os.path.join(target, "lines"))
     staged.filter(F.col("reason").isNotNull()).select(
@@ -110,7 +131,9 @@ def ingest_register_lines(
         "load_id",
     ).write.mode("append").partitionBy("load_id").parquet(os.path.join(target, "quarantine"))
     # The commit record goes last: only now do readers see this run.
-    batches = staged.select("batch_id", "load_id").distinct()
+    batches = changed.select(
+        "batch_id", "lines", "delivered", F.lit(load_no).cast("long").alias("load_no"), F.lit(load_id).alias("load_id")
+    )
     batches.write.mode("append").partitionBy("load_id").parquet(os.path.join(target, "batches"))
     n = loaded_batches(spark, target).filter(F.col("load_id") == load_id).count()
     _remove_own_staging(spark, stage)

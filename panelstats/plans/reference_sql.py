@@ -205,7 +205,7 @@ FROM checked WHERE reason IS NOT NULL
 
 INGESTED_LINES_SQL = "WITH " + LINES_CTE + """
 SELECT batch_id, line_no, source_file, published_at, code, code5, name, sex, period, total, is_subtotal
-FROM usable
+FROM checked WHERE reason IS NULL OR reason = 'bad_total'
 """
 
 EXTRACT_AREA_CODES_SQL = """

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -66,6 +66,12 @@ DAY_COUNT_SCHEMA = T.StructType(
 )
 
 
+def utc_day(moment: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(moment) / 86_400).cast("int")
+    return F.date_add(F.to_date(F.lit("1970-01-01")), days)
+
+
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Register lines as a file stream with the declared (all-text) schema."""
     reader = spark.readStream.schema(REGISTER_LINES_SCHEMA)
@@ -147,7 +153,7 @@ def _feed_deliveries(deliveries: DataFrame) -> DataFrame:
     late = F.col("received_at") > F.col("published_at") + F.expr("INTERVAL 1 DAY")
     return deliveries.filter(F.col("kind") == "feed").select(
         "batch_id",
-        F.to_date("published_at").alias("day"),
+        utc_day("published_at").alias("day"),
         F.coalesce(late, F.lit(False)).alias("late"),
     )
 
@@ -197,7 +203,7 @@ def feed_daily_volume(spark: SparkSession, deliveries: DataFrame, state: str) ->
     distinct and late lines counted so far by the stream."""
     days = (
         deliveries.filter(F.col("kind") == "feed")
-        .groupBy(F.to_date("published_at").alias("day"))
+        .groupBy(utc_day("published_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("files"), F.sum("declared_lines").alias("declared"))
     )
     counts = ep.read_latest_before(spark, os.path.join(state, "counts"), DAY_COUNT_SCHEMA)

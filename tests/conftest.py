@@ -1,24 +1,13 @@
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from datetime import datetime, timezone
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from panelstats.session import configure
 
-TABLES = ["register_lines", "deliveries", "boundary_files"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,53 +27,3 @@ def spark():
     session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()
-
-
-def duck_over(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return round(v + 0.0, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def normalized_rows(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
-
-
-def spark_rows(df) -> list[tuple]:
-    return normalized_rows([tuple(r) for r in df.collect()])
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return normalized_rows(con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    got = spark_rows(df)
-    want = duck_rows(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n duck  {w}"

@@ -25,7 +25,7 @@ from panelstats.plans.reference_sql import CURRENT_PANEL_SQL
 from panelstats.sources import boundaries as bnd
 from panelstats.sources import tables
 
-from conftest import data_dir, duck_over
+from table_checks import data_dir, duck_over
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -262,3 +262,22 @@ def test_join_boundaries_matches_chosen_features(spark, base):
         g = got[key]
         assert g[0] == code and g[2] == geom, key
         assert g[1] == value or (math.isnan(g[1]) and math.isnan(value)), key
+
+
+def test_body_problem_of_odd_and_large_bodies(spark):
+    feature = '{"type":"Feature","properties":{"mun_code":"01001"},"geometry":{"type":"Point","coordinates":[1,2]}}'
+    large = '{"type":"FeatureCollection","features":[' + ",".join([feature] * 200_000) + "]}"
+    bodies = {
+        large: None,
+        '{"a":1,"a":2,"features":[]}': None,
+        '{"features":[]} tail': "invalid_json",
+        '{"features":[': "invalid_json",
+        "": "invalid_json",
+        '{"features":[]},{"features":[]}': "invalid_json",
+        '{"a":1}': "not_feature_collection",
+        '{"features":5}': "not_feature_collection",
+        "[1]": "not_feature_collection",
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    found = {r.body: r.reason for r in df.withColumn("reason", bnd.body_problem("body")).collect()}
+    assert found == bodies

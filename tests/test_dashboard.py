@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from panelstats.plans import jobs
 
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def test_refresh_writes_every_output_with_job_row_counts(spark):

@@ -122,3 +122,9 @@ def test_functions_stay_native(spark):
     plan = df.select(normalize_name(strip_code("m")), parse_locale_number("t"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_numbers_and_years_end_with_the_text(spark):
+    df = spark.createDataFrame([("2019\n",), ("2019",)], "t string")
+    rows = df.select(parse_period("t").alias("p"), parse_locale_number("t").alias("n")).collect()
+    assert [tuple(r) for r in rows] == [(None, None), (2019, 2019.0)]

@@ -14,7 +14,7 @@ from panelstats.operators import summary as summ
 from panelstats.sources import boundaries as bnd
 from panelstats.sources import tables
 
-from conftest import data_dir
+from table_checks import data_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

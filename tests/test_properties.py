@@ -15,7 +15,7 @@ from panelstats.functions.numeric import format_count, parse_locale_number
 from panelstats.operators import panel as pn
 from panelstats.sources import tables
 
-from conftest import data_dir, spark_rows
+from table_checks import data_dir, spark_rows
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 

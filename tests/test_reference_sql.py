@@ -9,7 +9,7 @@ import pytest
 from panelstats.plans import jobs
 from panelstats.plans.reference_sql import ORACLES
 
-from conftest import assert_same_rows, data_dir, duck_over
+from table_checks import assert_same_rows, data_dir, duck_over
 
 FOLDERS = ["sf0.001", "odd"]
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
@@ -14,7 +15,7 @@ from panelstats.plans.reference_sql import INGESTED_LINES_SQL, MERGE_REGISTER_RE
 from panelstats.sources import tables
 from panelstats.streaming import register as streams
 
-from conftest import assert_same_rows, data_dir, duck_over
+from table_checks import assert_same_rows, data_dir, duck_over
 
 
 def test_stream_restart_matches_batch_merge(spark):
@@ -54,3 +55,24 @@ def test_ingest_reruns_load_each_batch_once(spark):
     again = ingest.ingest_register_lines(spark, lines, deliveries, target)
     assert again.batches == 0
     assert_same_rows(ingest.ingested_lines(spark, target), duck_over(base), INGESTED_LINES_SQL)
+
+
+def test_ingest_completes_batches_that_grow_or_get_their_delivery_late(spark):
+    def lines(*rows):
+        schema = "batch_id long, source_file string, line_no long, municipios string, sexo string, periodo string, total string"
+        return spark.createDataFrame([(b, f"f{b}.csv", n, "01002 Alfa", "Total", "2019", t) for b, n, t in rows], schema)
+
+    def delivered(*batches):
+        schema = "batch_id long, source_file string, kind string, province_code string, published_at timestamp"
+        return spark.createDataFrame([(b, f"f{b}.csv", "export", "1", datetime(2025, 1, 1)) for b in batches], schema)
+
+    target = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "register")
+    first = lines((1, 2, "5"), (2, 2, "7"))
+    ingest.ingest_register_lines(spark, first, delivered(1), target)
+    assert [r.reason for r in ingest.quarantined_lines(spark, target).collect()] == ["no_delivery"]
+    whole = lines((1, 2, "5"), (1, 3, ".."), (2, 2, "7"))
+    assert ingest.ingest_register_lines(spark, whole, delivered(1, 2), target).batches == 2
+    loaded = {(r.batch_id, r.line_no): r.total for r in ingest.ingested_lines(spark, target).collect()}
+    assert loaded == {(1, 2): 5.0, (1, 3): None, (2, 2): 7.0}
+    assert [r.reason for r in ingest.quarantined_lines(spark, target).collect()] == ["bad_total"]
+    assert ingest.ingest_register_lines(spark, whole, delivered(1, 2), target).batches == 0
