@@ -4,8 +4,10 @@ Every text becomes a set of word shingles. MinHash samples of the set give
 band keys (texts that share a key are candidates) and are folded into an odd
 sketch, a bitmap that keeps the parity of the samples hashed to each bit. The
 bits in which two sketches differ estimate high similarities closely, so most
-false candidates go without their texts being read. What remains is confirmed
-on the full shingle sets.
+false candidates go without their texts being read. A second bitmap holds the
+parity of the whole set. Two sets differ in at least as many shingles as these
+bitmaps in bits, which rules out pairs just below the threshold and never a link.
+What remains is confirmed on the full shingle sets.
 
 Only links that can still join two groups are examined: first every text with
 the one that is smallest in most of its buckets, then, in buckets that still hold
@@ -34,6 +36,7 @@ from panelstats.llm.words import hashed_words, mix, shingle_set
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
+PARITY_BITS = 1024
 
 _FACTORS = np.random.default_rng(21).integers(1, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SALTS = np.random.default_rng(22).integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
@@ -62,6 +65,13 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(samples), SKETCH_BITS // 64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity bitmap of all shingles of a text, as 64-bit integers."""
+    bits = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(bits, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def most_differing_bits(threshold: float) -> int:
     """Sketch bits in which a pair at ``threshold`` may differ, six standard
     deviations of the samples above its mean."""
@@ -82,6 +92,7 @@ def _describe(width: int):
                         "set_hash": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                         "bands": list(band_keys(samples)),
                         "sketch": list(odd_sketches(samples)),
+                        "parity": [set_parity(s) for s in sets],
                     }
                 )
 
@@ -109,9 +120,18 @@ def _similar(width: int, percent: int):
     return run
 
 
-def _sketches_agree(left: str, right: str, threshold: float) -> Column:
-    bits = (F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_BITS // 64))
-    return reduce(lambda x, y: x + y, bits) <= most_differing_bits(threshold)
+def _differing_bits(left: Column, right: Column, bits: int) -> Column:
+    return reduce(lambda x, y: x + y, (F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(bits // 64)))
+
+
+def _may_be_similar(left: str, right: str, percent: int) -> Column:
+    """Whether the bitmaps of two texts leave room for a similarity of ``percent``."""
+    a, b = F.col(left), F.col(right)
+    samples_agree = _differing_bits(a.sketch, b.sketch, SKETCH_BITS) <= most_differing_bits(percent / 100)
+    sets_agree = (100 + percent) * _differing_bits(a.parity, b.parity, PARITY_BITS) <= (100 - percent) * (
+        a.n_shingles + b.n_shingles
+    )
+    return samples_agree & sets_agree
 
 
 def near_duplicates(
@@ -129,10 +149,11 @@ def near_duplicates(
     share an id count as one document. A row with a null id gets the component
     of its exact copies, or null and ``kept`` if there is none with an id.
     """
+    percent = round(100 * threshold)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = materialized(
         source.mapInPandas(
-            _describe(width), "id long, n_shingles long, set_hash binary, bands array<long>, sketch array<long>"
+            _describe(width), "id long, n_shingles long, set_hash binary, bands array<long>, sketch array<long>, parity array<long>",
         )
     )
     filled = described.filter("n_shingles > 0")
@@ -143,7 +164,9 @@ def near_duplicates(
     buckets = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     shared = materialized(keys.join(buckets.select("key", "first"), "key").distinct())
     needed = shared.select("id").distinct()
-    sketches = materialized(reps.join(needed, "id", "left_semi").select("id", "sketch"))
+    bitmaps = materialized(
+        reps.join(needed, "id", "left_semi").select("id", F.struct("sketch", "parity", "n_shingles").alias("bitmaps"))
+    )
     texts = materialized(source.join(needed, "id", "left_semi").distinct())
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -151,18 +174,19 @@ def near_duplicates(
             pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b")
-            .mapInPandas(_similar(width, round(100 * threshold)), "a long, b long")
+            .mapInPandas(_similar(width, percent), "a long, b long")
         )
 
-    def with_sketches(pairs: DataFrame) -> DataFrame:
-        return pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a").join(
-            sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b"
+    def with_bitmaps(pairs: DataFrame) -> DataFrame:
+        return pairs.join(bitmaps.select(F.col("id").alias("a"), F.col("bitmaps").alias("bitmaps_a")), "a").join(
+            bitmaps.select(F.col("id").alias("b"), F.col("bitmaps").alias("bitmaps_b")), "b"
         )
 
     named_by = shared.filter("id <> first").groupBy("id", "first").count()
     nearest = named_by.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("count", (-F.col("first")).alias("back"))).alias("top"))
     to_first = nearest.select("a", (-F.col("top.back")).alias("b"))
-    stars = materialized(confirmed(with_sketches(to_first).filter(_sketches_agree("sketch_a", "sketch_b", threshold)).select("a", "b")))
+    likely = with_bitmaps(to_first).filter(_may_be_similar("bitmaps_a", "bitmaps_b", percent)).select("a", "b")
+    stars = materialized(confirmed(likely))
     groups = connected_components(stars)
 
     def grouped(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -177,21 +201,21 @@ def near_duplicates(
         .filter("n > 1")
         .select("key", F.col("top.component").alias("largest"))
     )
-    open_rows = materialized(members.join(mixed, "key").join(sketches, "id"))
+    open_rows = materialized(members.join(mixed, "key").join(bitmaps, "id"))
     left = open_rows.filter("component <> largest").select(
-        "key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a")
+        "key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("bitmaps").alias("bitmaps_a")
     )
     right = open_rows.select(
         "key",
         F.col("id").alias("b"),
         F.col("component").alias("of_b"),
-        F.col("sketch").alias("sketch_b"),
+        F.col("bitmaps").alias("bitmaps_b"),
         (F.col("component") == F.col("largest")).alias("in_largest"),
     )
     across = (
         left.join(right, "key")
         .filter((F.col("of_a") != F.col("of_b")) & (F.col("in_largest") | (F.col("a") < F.col("b"))))
-        .filter(_sketches_agree("sketch_a", "sketch_b", threshold))
+        .filter(_may_be_similar("bitmaps_a", "bitmaps_b", percent))
         .select("a", "b")
         .distinct()
     )
