@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write ``df``, by default over an earlier table. Rows are first brought
+    together by ``partition_by``, so that files grow with the data and not with
+    tasks times values; a value with many rows still has several writers."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
