@@ -213,7 +213,7 @@ def _chosen_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
-    drawn = maps.join_boundaries(_coded(spark, base_dir), _chosen_features(spark, base_dir))
+    drawn = maps.join_boundaries(_reused_coded(spark, base_dir), _chosen_features(spark, base_dir))
     return drawn.select("source_file", "period", "mode", "name", "code", "value", "geometry")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -233,6 +234,32 @@ def test_unpadded_feature_code_matches_nothing(spark):
     assert [r["geometry"] for r in got] == ["x"]
 
 
+def test_rows_of_a_busy_area_are_spread_over_tasks(spark):
+    """Invented rows: one area holds nine tenths of them, and no side is broadcast."""
+    rows = [(i, "01001" if i % 10 else f"{i % 7 + 2:05d}") for i in range(4000)] + [(-1, None), (-2, "99999")]
+    coded = spark.createDataFrame(rows, "row int, code string")
+    chosen = spark.createDataFrame(
+        [("01001", "capital"), *((f"{i:05d}", f"area {i}") for i in range(2, 9)), ("88888", "unused")],
+        "mun_code string, geometry string",
+    )
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in [*names, "spark.sql.adaptive.coalescePartitions.enabled"]}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        joined = maps.join_boundaries(coded, chosen, rows_per_polygon=100)
+        got = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    names_of = {"01001": "capital"} | {f"{i:05d}": f"area {i}" for i in range(2, 9)}
+    expected = sorted((i, code, names_of[code]) for i, code in rows if code in names_of)
+    assert sorted((r["row"], r["code"], r["geometry"]) for r in got) == expected
+    per_task = Counter(r["task"] for r in got if r["code"] == "01001")
+    assert len(per_task) >= 4 and max(per_task.values()) < 0.6 * sum(per_task.values())
+
+
 def test_coverage_counts_repeated_features(spark):
     panel = spark.createDataFrame([("12001",), ("12002",)], "code5 string")
     features = spark.createDataFrame(
