@@ -16,7 +16,7 @@ from panelstats.llm.benchmark_leaks import benchmark_leaks, common_words, leak_f
 from panelstats.llm.importance import kth_largest, resample
 from panelstats.llm.language_mixture import identify_languages, learn_languages
 from panelstats.llm.line_windows import drop_repeated_lines
-from panelstats.llm.near_duplicates import near_duplicates
+from panelstats.llm.near_duplicates import near_duplicates, set_parity
 from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text
 from panelstats.llm.quality_rules import passes, rule_ablation, rule_ledger
@@ -40,30 +40,63 @@ def table(spark, rows, schema="doc_id long, text string"):
 ODD = [(90, None), (91, ""), (92, " \n\t"), (None, "a row without an id"), (93, "é" * 5000), (94, "x"), (94, "x")]
 
 
+def shingles(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def linked_groups(texts) -> dict[int, int]:
+    """The smallest index that each text reaches over links, from all pairs."""
+    sets = [shingles(t) for t in texts]
+    near = [
+        (i, j)
+        for i, a in enumerate(sets)
+        for j, b in enumerate(sets[:i])
+        if a and 100 * len(a & b) >= 75 * len(a | b)
+    ]
+    component, before = {i: i for i in range(len(texts))}, None
+    while component != before:
+        before = dict(component)
+        for i, j in near:
+            component[i] = component[j] = min(component[i], component[j])
+    return component
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = [prose(i, 60) for i in range(6)]
     edited = [b.replace(b.split()[30], "changed", 1) for b in base[:3]]
     texts = [*base, *edited, base[0].upper(), "one two", "ONE two", "", None]
-    rows = list(enumerate(texts))
-
-    def shingles(text):
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-
-    component = dict(zip(range(len(texts)), range(len(texts)), strict=True))
-    for _ in texts:
-        for i in component:
-            for j in component:
-                a, b = shingles(texts[i]), shingles(texts[j])
-                if a and 100 * len(a & b) >= 75 * len(a | b):
-                    component[i] = component[j] = min(component[i], component[j])
-    found = {r.doc_id: r for r in near_duplicates(table(spark, rows)).collect()}
+    component = linked_groups(texts)
+    found = {r.doc_id: r for r in near_duplicates(table(spark, list(enumerate(texts)))).collect()}
     assert {i: r.component_id for i, r in found.items()} == component
     assert all(r.n_shingles == len(shingles(texts[i])) and r.kept == (component[i] == i) for i, r in found.items())
     assert near_duplicates(table(spark, ODD)).count() == len(ODD)
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_in_a_family_around_the_threshold(spark):
+    """Copies with one to eight changed words: many pairs lie just above or below 75 %."""
+    rng, source = random.Random(5), prose(50, 120).split()
+    texts = []
+    for n in range(80):
+        words = list(source)
+        for at in rng.sample(range(len(words)), 1 + n % 8):
+            words[at] = f"new{n}"
+        texts.append(" ".join(words))
+    component = linked_groups(texts)
+    assert 1 < len(set(component.values())) < len(texts)
+    found = {r.doc_id: r.component_id for r in near_duplicates(table(spark, list(enumerate(texts)))).collect()}
+    assert found == component
+
+
+def test_parity_of_sets_never_exceeds_their_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900, 20_000):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.append(a[: size // 2], rng.integers(0, 1 << 63, size // 3, dtype=np.uint64)))
+        assert np.bitwise_count((set_parity(a) ^ set_parity(b)).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
 def test_later_copies_of_three_lines_go(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "a\nb"), (4, "a\nb\nc"), (5, None), (6, "\n\n\n"), (7, "\n\n\n")]
     kept = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, rows)).collect()}
