@@ -1,9 +1,11 @@
 """Choosing documents like a target by importance resampling.
 
-Hashed words and word pairs give one generative model of all texts and one of
-labelled target texts, which state how many texts hold each n-gram. The ratio of the two is a document's importance, and
-a Gumbel top-k draws documents by it without replacement. Runs of punctuation
-count as words, so that markup and shouting tell as much as the vocabulary.
+Hashed words, word pairs and word beginnings give one generative model of all
+texts and one of labelled target texts, which state how often texts hold each
+of them. The ratio of the two is a document's importance, and a Gumbel top-k
+draws documents by it without replacement. Runs of punctuation count as words,
+so that markup and shouting tell as much as the vocabulary. Beginnings join the
+forms of an inflected word, each of which may be too rare to tell anything.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from panelstats.llm.lineage import materialized
 from panelstats.llm.words import WORDS_AND_MARKS, hashed_words, windows
 
 BUCKETS = 1 << 16
-GRAMS = 2 * BUCKETS
+GRAMS = 3 * BUCKETS
+# Characters of a word's beginning.
+BEGINNING = 4
 # Weights are whole multiples of 1 / UNIT, so that sums don't depend on their order.
 UNIT = 1 << 16
 KEY_BITS, DIGIT_BITS = 48, 16
@@ -27,18 +31,24 @@ KEY_BITS, DIGIT_BITS = 48, 16
 
 def ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each block of texts: the buckets of every text's distinct n-grams,
-    pairs after words, and where each text's buckets begin. A word that comes
-    three times in a row counts as the same pair, whatever the word is."""
+    words before pairs before word beginnings, and where each text's buckets
+    begin. A word that comes three times in a row counts as the same pair,
+    whatever the word is. A beginning comes once for each distinct longer word
+    that has it, so that the forms of an inflected word add up."""
     shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    for _, words, at in hashed_words(texts, lower=True, kinds=WORDS_AND_MARKS):
+    for _, (words, beginnings), at in hashed_words(texts, lower=True, kinds=WORDS_AND_MARKS, beginning=BEGINNING):
         text = np.repeat(np.arange(len(at) - 1), np.diff(at))
         pairs = (windows(words, 2) >> shift).astype(np.int64)
         same = words[1:] == words[:-1]
         pairs[:-1][same[1:] & same[:-1]] = 0
-        found = [text * GRAMS + (words >> shift).astype(np.int64)]
-        found.append((text[:-1] * GRAMS + BUCKETS + pairs)[text[1:] == text[:-1]])
+        buckets = (words >> shift).astype(np.int64)
+        longer = beginnings != words
+        begun = (text * GRAMS + 2 * BUCKETS + (beginnings >> shift).astype(np.int64))[longer]
+        found = [(text * GRAMS + buckets) * BUCKETS]
+        found.append((text[:-1] * GRAMS + BUCKETS + pairs)[text[1:] == text[:-1]] * BUCKETS)
+        found.append(begun * BUCKETS + buckets[longer])
         ordered = np.sort(np.concatenate(found))
-        distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+        distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]] // BUCKETS
         yield distinct % GRAMS, np.searchsorted(distinct, np.arange(len(at)) * GRAMS)
 
 
@@ -62,7 +72,7 @@ def learn_importance(
     prior: float = 1.0,
     least_ratio: float = 2.0,
 ) -> np.ndarray:
-    """The log importance of every n-gram bucket, words first, then pairs.
+    """The log importance of every n-gram bucket: words, pairs, then beginnings.
 
     All of ``docs`` teach the raw model. The target model learns from documents
     whose row in ``labels`` meets ``target``, at most ``most_labelled`` of them,
@@ -86,7 +96,7 @@ def learn_importance(
     learned = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow().to_pandas()
     raw, seen, weights = np.zeros((3, GRAMS))
     raw[learned["bucket"]], seen[learned["bucket"]] = learned["n"], learned["n_target"]
-    for part in (slice(None, BUCKETS), slice(BUCKETS, None)):
+    for part in (slice(at, at + BUCKETS) for at in range(0, GRAMS, BUCKETS)):
         if not seen[part].any():
             continue
         expected = raw[part] * seen[part].sum() / raw[part].sum()

@@ -47,7 +47,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _hash_block(block: list[bytes], lower: bool, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(block: list[bytes], lower: bool, kinds: np.ndarray, beginning: int) -> tuple[np.ndarray, np.ndarray]:
     joined = b" ".join([b"", *block, b""])
     data = np.frombuffer(joined.lower() if lower else joined, dtype=np.uint8)
     kind = kinds[data]
@@ -57,28 +57,34 @@ def _hash_block(block: list[bytes], lower: bool, kinds: np.ndarray) -> tuple[np.
     up, down = powers(len(data))
     sums = np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * down[starts])
+    if beginning:
+        # In UTF-8, the bytes from 128 to 191 continue a character.
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), [len(data)] * beginning)
+        cuts = np.minimum(ends, characters[np.searchsorted(characters, starts) + beginning])
+        hashes = np.stack([hashes, mix((sums[cuts - 1] - sums[starts - 1]) * down[starts])])
     firsts = np.cumsum([1, *(len(x) + 1 for x in block)])
     return hashes, np.searchsorted(starts, firsts)
 
 
 def hashed_words(
-    texts: Sequence[str | None], lower: bool = False, kinds: np.ndarray = WORDS
+    texts: Sequence[str | None], lower: bool = False, kinds: np.ndarray = WORDS, beginning: int = 0
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each block of texts: the index of its first text, the hashes of all
     its words in order, and where each text's words begin (one more entry than
-    texts). A null text has no words. ``lower`` folds A-Z only."""
+    texts). A null text has no words. ``lower`` folds A-Z only. With ``beginning``,
+    the hashes have a second row: those of each word's first so many characters."""
     first = 0
     raw: list[bytes] = []
     size = 0
     for i, text in enumerate(texts):
         data = b"" if text is None else text.encode()
         if raw and size + len(data) > BLOCK_BYTES:
-            yield first, *_hash_block(raw, lower, kinds)
+            yield first, *_hash_block(raw, lower, kinds, beginning)
             first, raw, size = i, [], 0
         raw.append(data)
         size += len(data) + 1
     if raw:
-        yield first, *_hash_block(raw, lower, kinds)
+        yield first, *_hash_block(raw, lower, kinds, beginning)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:

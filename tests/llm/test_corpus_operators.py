@@ -160,6 +160,16 @@ def test_importance_keeps_the_target(spark):
     assert resample(table(spark, ODD), labels.limit(0)).count() == len(ODD)
 
 
+def test_importance_adds_up_the_forms_of_a_word(spark):
+    """Every form of the made-up stem is rare; only their common beginning tells."""
+    rows = [(i, prose(i, 80)) for i in range(300)]
+    rows += [(i, prose(i, 72) + "".join(f" zörb{w}" for w in prose(-i, 8).split())) for i in range(300, 360)]
+    labels = table(spark, [(i, 1, int(i >= 300)) for i in range(0, 360, 2)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in resample(table(spark, rows), labels).collect()}
+    assert sum(kept[i] for i in range(300)) > 290
+    assert sum(kept[i] for i in range(300, 360)) < 6
+
+
 def test_kth_largest(spark):
     values = [5, 5, 1 << 40, (1 << 48) - 1, 0, 70_000]
     keys = table(spark, [(v,) for v in values], "key long")
