@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from math import log10
+from math import inf, log10
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,9 +38,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CREDENTIAL = re.compile(
     r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|login|auth)"""
-    r"""["']?[\x20\t]*(?:[:=]|=>)[\x20\t]*(["']?)([^\s"'<>,;]{6,128})""",
+    r"""["']?[\x20\t]*(?:=>|:=|[:=])[\x20\t]*["']?""",
     re.I | re.A,
 )
+# What follows: up to the closing quote, or without quotes up to a separator.
+VALUE = re.compile(r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"'<>,;]{6,}""")
 HINTS = ("pass", "pwd", "secret", "token", "api", "credential", "login", "auth")
 
 DATE = re.compile(r"(?:(?:19|20)\d\d(?:[-/.]?\d\d){0,2}|\d\d?[-/.]\d\d?[-/.](?:19|20)?\d\d)")
@@ -64,13 +66,16 @@ def word_costs(words: Sequence[str]) -> dict[str, float]:
 COMMON_COSTS = word_costs(COMMON_WORDS)
 
 
-def guess_cost(value: str, ranks: dict[str, float] = COMMON_COSTS) -> float:
+def guess_cost(value: str, ranks: dict[str, float] = COMMON_COSTS, enough: float = inf) -> float:
     """The decimal logarithm of the guesses needed for ``value``, by its
-    cheapest segmentation."""
+    cheapest segmentation. Of a long value only as much is read as shows that
+    the cost is ``enough`` or more; the result is then a lower bound."""
     longest = max(map(len, ranks), default=0)
+    reach = max(longest, 10)
     folded = value.lower()
     single = log10(max(1, sum(n for kind, n in CLASSES if kind.search(value))))
     best = [0.0]
+    repeat = walk = 0
     for end in range(1, len(value) + 1):
         best.append(best[-1] + single)
         for start in range(max(0, end - longest), end):
@@ -78,17 +83,19 @@ def guess_cost(value: str, ranks: dict[str, float] = COMMON_COSTS) -> float:
             if cost is not None:
                 case = 0.0 if value[start:end] == folded[start:end] else log10(4)
                 best[end] = min(best[end], best[start] + cost + case)
-        repeat = walk = end - 1
-        while repeat and folded[repeat - 1] == folded[end - 1]:
-            repeat -= 1
-        while walk and folded[walk - 1 : walk + 1] in WALKS:
-            walk -= 1
+        if folded[end - 2 : end - 1] != folded[end - 1 : end]:
+            repeat = end - 1
+        if folded[max(0, end - 2) : end] not in WALKS:
+            walk = end - 1
         for start in (repeat, walk):
             if end - start >= 3:
                 best[end] = min(best[end], best[start] + single + log10(4 * (end - start)))
         for length in range(4, min(10, end) + 1):
             if DATE.fullmatch(value, end - length, end):
                 best[end] = min(best[end], best[end - length] + log10(365 * 100 if length > 4 else 200))
+        # Every segmentation of the whole value has a cut among the last places.
+        if best[end] >= enough and min(repeat, walk) > end - reach and min(best[-reach:]) >= enough:
+            return min(best[-reach:])
     return best[-1]
 
 
@@ -101,12 +108,14 @@ def find_secrets(text: str, least_cost: float, ranks: dict[str, float] = COMMON_
     if any(hint in folded for hint in HINTS):
         assigned = [m for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
         spans += [(m.start(), 0, m.end()) for m in assigned]
-        known = {m.start(2) for m in assigned}
-        spans += [
-            (m.start(2), 3, m.end(2))
-            for m in CREDENTIAL.finditer(text)
-            if m.start(2) not in known and guess_cost(m[2], ranks) >= least_cost
-        ]
+        known = {m.start(2): m.end(2) for m in assigned}
+        done = 0
+        for place in CREDENTIAL.finditer(text):
+            value = VALUE.match(text, place.end()) if place.end() >= done else None
+            if value and guess_cost(value[0], ranks, least_cost) >= least_cost:
+                done = value.end()
+                if known.get(value.start(), 0) < done:
+                    spans.append((value.start(), 3, done))
     return sorted(spans)
 
 

@@ -20,7 +20,7 @@ from panelstats.llm.near_duplicates import near_duplicates, set_parity
 from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text
 from panelstats.llm.quality_rules import passes, rule_ablation, rule_ledger
-from panelstats.llm.secret_scan import guess_cost, scan_secrets
+from panelstats.llm.secret_scan import find_secrets, guess_cost, scan_secrets
 from panelstats.llm.web_archive import read_archive, write_archive
 from panelstats.session import new_output_dir
 
@@ -228,3 +228,24 @@ def test_secrets(spark):
     ]
     assert guess_cost("qwerty1999") < guess_cost("7hKq9vZxW2")
     assert scan_secrets(table(spark, ODD)).filter("size(secrets) > 0").count() == 0
+
+
+def test_secrets_are_found_to_their_end():
+    # All credentials here are made up for the test.
+    token = "".join(random.Random(4).choices("abcdefghijkmnpqrstuvwxyz23456789", k=400))
+    for text, value in (
+        ("password: Summer2024!x9$Kq now", "Summer2024!x9$Kq"),
+        (f"auth: {token} now", token),
+        ('pwd = "7h,Kq;9!vZx"', "7h,Kq;9!vZx"),
+        ('login: password="7h$Kq9!vZx"', "7h$Kq9!vZx"),
+    ):
+        assert value in [text[i:j] for i, kind, j in find_secrets(text, 10.0) if kind == 3]
+    assert find_secrets("pwd: " + "z" * 5000, 10.0) == []
+
+
+def test_guess_cost_stops_only_where_the_whole_costs_enough():
+    rng = random.Random(6)
+    parts = ["password", "1999", "aaaa", "qwerty", "x", "7", "$", "summer", "K"]
+    for _ in range(500):
+        value = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert (guess_cost(value, enough=10.0) >= 10.0) == (guess_cost(value) >= 10.0)
