@@ -1,7 +1,8 @@
 """Secrets in texts: fixed patterns, and values that are hard to guess.
 
 Beside three token patterns, a value that stands where a credential would
-(``pwd: ...``, ``login = ...``) counts as a secret if guessing it is expensive.
+(``pwd: ...``, ``AWS_SECRET_ACCESS_KEY=...``) counts as a secret if guessing it
+is expensive.
 The cost is that of the cheapest way to put the value together from common
 words, dates, repeated characters, keyboard walks and brute force, found by
 dynamic programming. ``password: password123`` is a placeholder;
@@ -36,10 +37,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+# An identifier that holds a credential's word, and what stands between it and the
+# value. The short words count only as parts of their own: dbPass, not compass.
 CREDENTIAL = re.compile(
-    r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|login|auth)"""
-    r"""["']?[\x20\t]*(?:=>|:=|[:=])[\x20\t]*["']?""",
-    re.I | re.A,
+    r"""(?:(?i:passw(?:or)?d|passphrase|passcode|pwd|secret(?!ar|ion|iv)|token(?!i[sz])|api[_-]?key|credential)
+    |(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))(?i:pass|login|auth)(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z])))
+    [\w-]*+(?:["']?\]?[\x20\t]*(?:=>|:=|[:=])[\x20\t]*(?P<quote>["']?))?""",
+    re.A | re.X,
 )
 # What follows: up to the closing quote, or without quotes up to a separator.
 VALUE = re.compile(r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"'<>,;]{6,}""")
@@ -111,7 +115,7 @@ def find_secrets(text: str, least_cost: float, ranks: dict[str, float] = COMMON_
         known = {m.start(2): m.end(2) for m in assigned}
         done = 0
         for place in CREDENTIAL.finditer(text):
-            value = VALUE.match(text, place.end()) if place.end() >= done else None
+            value = VALUE.match(text, place.end()) if place["quote"] is not None and place.end() >= done else None
             if value and guess_cost(value[0], ranks, least_cost) >= least_cost:
                 done = value.end()
                 if known.get(value.start(), 0) < done:

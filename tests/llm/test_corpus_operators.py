@@ -249,3 +249,14 @@ def test_guess_cost_stops_only_where_the_whole_costs_enough():
     for _ in range(500):
         value = "".join(rng.choices(parts, k=rng.randint(1, 12)))
         assert (guess_cost(value, enough=10.0) >= 10.0) == (guess_cost(value) >= 10.0)
+
+
+def test_credential_words_count_anywhere_in_an_identifier():
+    # All credentials here are made up for the test.
+    value = "7h$Kq9!vZx"
+    names = "dbPassword SECRET_KEY AWS_SECRET_ACCESS_KEY PGPASSWORD dbPass smtp_login authHeader api-key-2 secretkey".split()
+    for name in names:
+        for text in (f'{name}: "{value}"', f"{name}={value}", f"env['{name}'] = '{value}'"):
+            assert [text[i:j] for i, kind, j in find_secrets(text, 10.0) if kind == 3] == [value], text
+    for name in ("compass", "author", "secretary", "tokenizer"):
+        assert find_secrets(f"{name}: {value}", 10.0) == []
