@@ -39,14 +39,20 @@ INLINE = set(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that hold no part of an article.
-APART = set("head nav footer aside form button select dialog menu object audio video canvas map".split())
-# Words in class, id and role that mark such parts.
+APART = set("head nav footer aside button select dialog menu object audio video canvas map".split())
+# Class names, ids and roles that mark such parts, as whole names: "sidebar" and
+# "comments-area" do, "has-sidebar" and "no-comments" don't.
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-?bar|nav|navbar|navigation|menu|breadcrumbs?"
+    r"(?<!\S)(?:(?:site|page|main|post|entry|top|bottom|left|right|primary|secondary)[_-])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav|navbar|navigation|menu|breadcrumbs?"
     r"|footer|masthead|comments?|disqus|replies|notice|cookies?|consent|newsletter|subscribe|share|sharing|social"
-    r"|related|popup|modal|complementary|contentinfo|search|login|signup)(?=$|[\s_-])",
+    r"|related|popup|modal|complementary|contentinfo|search|login|signup)"
+    r"(?:[_-](?:area|list|section|container|wrapper|wrap|box|bar|block|widget|inner|posts?|articles|links|icons|buttons?"
+    r"|slot|unit|banner|notice|consent|form|thread|menu|nav|top|bottom|left|right|primary|secondary|\d+))*(?!\S)",
     re.I,
 )
+# The share of a page's text from which an element holds the page, whatever its name.
+MOST = 0.8
 # Elements whose start ends an open element of the second set, as HTML defines.
 ENDED_BY = {
     **dict.fromkeys(["li"], {"li"}),
@@ -68,6 +74,8 @@ class Element:
     parent: Element | None
     path: str
     apart: bool
+    # Whether its name, or being a form, marks it; see _unmarked.
+    named_apart: bool
 
 
 @dataclass
@@ -82,19 +90,21 @@ def _open(tag: str, attributes: str, parent: Element | None) -> Element:
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         apart |= name.lower() == "hidden"
         names += " " + "".join(values)
+    named_apart = False
     within = parent
     while within and within.tag not in ARTICLES:
         within = within.parent
     if tag not in ARTICLES | {"html", "body"}:
-        apart |= bool(names and APART_NAMES.search(names)) or tag == "header" and within is None
-    return Element(tag, parent, f"{parent.path if parent else ''}/{tag}{names and '.' + names.strip()}", apart)
+        apart |= tag == "header" and within is None
+        named_apart = tag == "form" or bool(names and APART_NAMES.search(names))
+    return Element(tag, parent, f"{parent.path if parent else ''}/{tag}{names and '.' + names.strip()}", apart, named_apart)
 
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, white space turned into one blank
     and references decoded, without scripts, styles and comments."""
     blocks: list[Block] = []
-    root = Element("", None, "", False)
+    root = Element("", None, "", False, False)
     at, pieces = root, []
 
     def finish() -> None:
@@ -153,9 +163,30 @@ def _line(element: Element) -> list[Element]:
     return line[::-1]
 
 
+def _unmarked(blocks: list[Block]) -> list[Block]:
+    """The blocks outside of parts marked as something else. A name or a form
+    marks no element that holds most of the page's text, or all its articles."""
+    blocks = [b for b in blocks if not b.element.apart]
+    inside: dict[Element, int] = defaultdict(int)
+    articles: dict[Element, int] = defaultdict(int)
+    total = in_articles = 0
+    lines = [_line(b.element) for b in blocks]
+    for b, line in zip(blocks, lines, strict=True):
+        size = len(b.text)
+        innermost = max((i for i, e in enumerate(line) if e.tag in ARTICLES), default=-1)
+        total += size
+        in_articles += size * (innermost >= 0)
+        for i, e in enumerate(line):
+            if e.named_apart:
+                inside[e] += size
+                articles[e] += size * (i < innermost)
+    marked = {e for e, size in inside.items() if size < MOST * total and not 0 < articles[e] == in_articles}
+    return [b for b, line in zip(blocks, lines, strict=True) if marked.isdisjoint(line)]
+
+
 def main_text(html: str | None) -> str:
     """The page's article, one line a block."""
-    blocks = [b for b in page_blocks(html or "") if not b.element.apart]
+    blocks = _unmarked(page_blocks(html or ""))
     if not blocks:
         return ""
     scores = path_scores(blocks)

@@ -18,7 +18,7 @@ from panelstats.llm.language_mixture import identify_languages, learn_languages
 from panelstats.llm.line_windows import drop_repeated_lines
 from panelstats.llm.near_duplicates import near_duplicates, set_parity
 from panelstats.llm.packing import pack_documents, read_ranks
-from panelstats.llm.page_text import extract_main_text
+from panelstats.llm.page_text import extract_main_text, main_text
 from panelstats.llm.quality_rules import passes, rule_ablation, rule_ledger
 from panelstats.llm.secret_scan import find_secrets, guess_cost, scan_secrets
 from panelstats.llm.web_archive import read_archive, write_archive
@@ -209,6 +209,21 @@ def test_main_text_leaves_out_what_is_around_it(spark):
     assert text[2] == text[3] == ""
 
 
+PARAGRAPHS = "".join(f"<p>{prose(i, 40)}, {prose(i + 9, 40)}.</p>" for i in range(3))
+
+
+def test_names_and_forms_around_an_article_do_not_hide_it():
+    expected = main_text(f"<body><article>{PARAGRAPHS}</article>")
+    assert expected.count("\n") == 2
+    around = ["div class='has-sidebar'", "div class='content-with-sidebar'", "div id=no-comments", "div class=sidebar", "form"]
+    for start in around:
+        end = start.split()[0]
+        for inner in (f"<article>{PARAGRAPHS}</article>", f"<div>{PARAGRAPHS}</div>"):
+            assert main_text(f"<body><{start}>{inner}<div class='comments-area'>Me too.</div></{end}>") == expected, start
+    comments = f"<div class=comments><article><p>{prose(5, 60)}.</p></article></div><form><p>Your name.</p></form>"
+    assert main_text(f"<body><main>{PARAGRAPHS}{comments}</main>") == expected
+
+
 def test_rules_and_ablation(spark):
     rows = [(1, prose(1, 30)), (2, "too short"), (3, "a b c d e " * 5), (4, None), (5, "### " * 3 + prose(2, 9))]
     ledger = rule_ledger(table(spark, rows))
