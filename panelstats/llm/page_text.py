@@ -5,7 +5,8 @@ entries of a menu. For each path the mean text length and punctuation of its
 blocks is taken, smoothed over neighbouring blocks and multiplied. Blocks above
 the page's mean are content. The element around them is the article, and all
 its blocks are returned, short ones too, but for parts that HTML or their class
-names mark as something else.
+names mark as something else. Where no <article> or <main> shows how far it
+reaches, headings and prose beside that element belong to it too.
 """
 
 from __future__ import annotations
@@ -65,6 +66,9 @@ ENDED_BY = {
 # Elements that an end implied from within does not reach across.
 SCOPES = set("html body table ul ol dl article section main div td th blockquote".split())
 ARTICLES = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = HEADINGS | {"p", "blockquote", "pre", "figcaption"}
+SENTENCE_END = re.compile(r"[.!?…。！？؟]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
 
@@ -184,6 +188,21 @@ def _unmarked(blocks: list[Block]) -> list[Block]:
     return [b for b, line in zip(blocks, lines, strict=True) if marked.isdisjoint(line)]
 
 
+def _with_surroundings(article: Element, blocks: list[Block], lines: list[list[Element]]) -> list[Block]:
+    """The element's blocks, and those of the parts beside it and beside the
+    elements around it that are mostly headings, paragraphs or sentences."""
+    trunk = _line(article)
+    parts = []
+    for b, line in zip(blocks, lines, strict=True):
+        depth = sum(x is y for x, y in zip(line, trunk, strict=False))
+        parts.append(id(article) if depth == len(trunk) else id(line[depth]) if depth < len(line) else id(b))
+    prose: dict[int, int] = defaultdict(int)
+    for b, part in zip(blocks, parts, strict=True):
+        is_prose = b.element.tag in PROSE or SENTENCE_END.search(b.text)
+        prose[part] += len(b.text) if is_prose else -len(b.text)
+    return [b for b, part in zip(blocks, parts, strict=True) if part == id(article) or prose[part] > 0]
+
+
 def main_text(html: str | None) -> str:
     """The page's article, one line a block."""
     blocks = _unmarked(page_blocks(html or ""))
@@ -197,9 +216,12 @@ def main_text(html: str | None) -> str:
         depth += 1
     around = content[0][:depth]
     article = next((e for e in around if e.tag in ARTICLES), None)
-    if article is None:
+    if article:
+        found = [b for b, line in zip(blocks, lines, strict=True) if article in line]
+    else:
         article = next(e for e in reversed(around) if not e.tag or e.tag in SCOPES)
-    return "\n".join(b.text for b, line in zip(blocks, lines, strict=True) if article in line)
+        found = _with_surroundings(article, blocks, lines)
+    return "\n".join(b.text for b in found)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -224,6 +224,13 @@ def test_names_and_forms_around_an_article_do_not_hide_it():
     assert main_text(f"<body><main>{PARAGRAPHS}{comments}</main>") == expected
 
 
+def test_headings_and_leads_beside_the_paragraphs_stay():
+    menu = "<div><ul><li>Home<li>About us</ul></div>"
+    entry = f"<h1>Title</h1><div class=lead>A short lead.</div><div class=entry>{PARAGRAPHS}</div><div><h2>Notes</h2><p>Short.</p></div>"
+    lines = main_text(f"<body>{menu}<div>{entry}</div>").split("\n")
+    assert (lines[:2], len(lines), lines[-2:]) == (["Title", "A short lead."], 7, ["Notes", "Short."])
+
+
 def test_rules_and_ablation(spark):
     rows = [(1, prose(1, 30)), (2, "too short"), (3, "a b c d e " * 5), (4, None), (5, "### " * 3 + prose(2, 9))]
     ledger = rule_ledger(table(spark, rows))
