@@ -139,6 +139,14 @@ def test_benchmark_copies_and_paraphrases_are_found(spark):
     assert leak_finders(docs, table(spark, [], "item_id long, text string")) == []
 
 
+def test_benchmark_words_outside_the_fitted_sample_are_found(spark):
+    items = [(i, " ".join(f"rare{i}x{k}" for k in range(20)) + ".") for i in range(8)]
+    docs = [(i, prose(i, 200)) for i in range(200)] + [(1000 + i, f"{prose(300 + i, 60)} {t} {prose(400 + i, 60)}") for i, t in items]
+    docs = table(spark, docs)
+    finders = leak_finders(docs, table(spark, items, "item_id long, text string"), most_fitted=20)
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, finders).collect()} == {(1000 + i, i) for i, _ in items}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
