@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.llm.benchmark_leaks import benchmark_leaks, leak_finders
+from panelstats.llm.filter_audit import audit_filters
 from panelstats.llm.importance import resample
 from panelstats.llm.language_mixture import identify_languages, learn_languages
 from panelstats.llm.line_windows import drop_repeated_lines
 from panelstats.llm.near_duplicates import near_duplicates
 from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text
+from panelstats.llm.personal_data import find_personal_data
 from panelstats.llm.quality_rules import BASE_RULES, passes, rule_bits, rule_ledger
 from panelstats.llm.secret_scan import scan_secrets
+from panelstats.llm.vector_codes import encode_vectors
 from panelstats.llm.web_archive import read_archive, write_archive
+from panelstats.plans.storage import save_and_reload
 from panelstats.session import new_output_dir
 
 
@@ -40,22 +46,56 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document: counts by pattern, a digest of the pattern
-    spans, and all spans with those of costly values."""
+def _span_digest(found: DataFrame, spans: str, kinds: Sequence[str]) -> DataFrame:
+    """A span column as counts by kind, a digest of the spans of these ``kinds``,
+    and all spans as text."""
 
-    def joined(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    def joined(some: str) -> str:
+        return f"array_join(transform({some}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    base = "filter(secrets, s -> s.kind <> 'costly')"
-    return scan_secrets(read(spark, folder, "documents")).select(
+    base = f"filter({spans}, s -> s.kind in ({', '.join(map(repr, kinds))}))"
+    return found.select(
         "doc_id",
-        *[F.expr(f"cast(size(filter(secrets, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        *[F.expr(f"cast(size(filter({spans}, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in kinds],
         F.expr(f"sha2({joined(base)}, 256)").alias("base_sha256"),
-        F.expr(joined("secrets")).alias("spans"),
+        F.expr(joined(spans)).alias("spans"),
     )
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of the pattern
+    spans, and all spans with those of costly values."""
+    return _span_digest(scan_secrets(read(spark, folder, "documents")), "secrets", ("assign", "access", "hex"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by pattern, a digest of the
+    pattern spans, and all spans with those known by their context."""
+    found = find_personal_data(read(spark, folder, "documents"))
+    return _span_digest(found, "found", ("email", "ip", "card", "phone"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code and error, the error of its label, and a digest of
+    the codebooks."""
+    coded, codebooks = encode_vectors(read(spark, folder, "embeddings"))
+    # Written first, so that joining the sums back reads codes and not vectors,
+    # and so that the sums' size is known when the join is planned.
+    target = new_output_dir(spark, "vector_codes")
+    coded = save_and_reload(coded, f"{target}/codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    by_label = save_and_reload(by_label, f"{target}/labels")
+    digest = sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What every filter removes at every step of every order, by language."""
+    return audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements, failed rules and the current policy's verdict."""
     ledger = rule_ledger(read(spark, folder, "documents"))

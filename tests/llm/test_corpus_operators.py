@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from made_up_rows import ODD, prose, table
 
 from panelstats.llm.benchmark_leaks import benchmark_leaks, common_words, leak_finders, word_places
 from panelstats.llm.importance import kth_largest, resample
@@ -24,22 +25,6 @@ from panelstats.llm.secret_scan import find_secrets, guess_cost, scan_secrets
 from panelstats.llm.web_archive import read_archive, write_archive
 from panelstats.session import new_output_dir
 
-SYLLABLES = "ba ko ti ru me la so ne di fu pa gi".split()
-
-
-def prose(seed: int, words: int) -> str:
-    """Made-up text."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(words))
-
-
-def table(spark, rows, schema="doc_id long, text string"):
-    return spark.createDataFrame(rows, schema)
-
-
-ODD = [(90, None), (91, ""), (92, " \n\t"), (None, "a row without an id"), (93, "é" * 5000), (94, "x"), (94, "x")]
-
-
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
