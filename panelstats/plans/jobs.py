@@ -1,8 +1,7 @@
 """Jobs over a folder of register tables.
 
-Each function takes a session and the folder holding ``register_lines``,
-``deliveries`` and ``boundary_files`` (``<name>.parquet``) and returns the
-result as a DataFrame. Jobs whose output is a stored table (panels, current
+Each function takes a session and the folder holding the tables of
+``sources.tables`` (``<name>.parquet``) and returns the result as a DataFrame. Jobs whose output is a stored table (panels, current
 figures, headline rows, map layers, features) write it under the session's
 shared folder (``spark.checkpoint.dir``) and return the written table, which
 also cuts the lineage for anything built on top of it.
@@ -20,8 +19,12 @@ from panelstats.operators import lines as ln
 from panelstats.operators import maps
 from panelstats.operators import national as nat
 from panelstats.operators import panel as pn
+from panelstats.operators import publishing as pub
 from panelstats.operators import revisions as rev
 from panelstats.operators import summary as summ
+from panelstats.operators import territory as terr
+from panelstats.operators import trends
+from panelstats.operators.near_copies import near_copy_exports as find_near_copies
 from panelstats.plans import ingest
 from panelstats.plans.storage import read_written, save_and_reload, write_table
 from panelstats.session import new_output_dir
@@ -248,6 +251,47 @@ def choropleth_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return maps.attach_geometry(stored, chosen)
 
 
+def chosen_year_dashboard(spark: SparkSession, base_dir: str, year: int | None = 2015, mode: str = "change") -> DataFrame:
+    """Everything the dashboard shows for one year and metric, for every export:
+    each area's rank, value, colour position and polygon. The headline rows for
+    the same choice are written beside it.
+
+    Without a ``year`` each export shows its latest. The choice is made after
+    changes are taken, so it never alters a value. Areas that can't be drawn stay.
+    """
+    changes = _changes(spark, base_dir)
+    if year is None:
+        latest = changes.groupBy("source_file").agg(F.max("period").alias("period"))
+        chosen = pn.select_metric(changes).join(latest, ["source_file", "period"], "left_semi")
+    else:
+        chosen = pn.select_metric(changes).filter(F.col("period") == year)
+    out = new_output_dir(spark, "chosen_year")
+    chosen = save_and_reload(chosen.filter(F.col("mode") == mode), os.path.join(out, "snapshot"))
+    write_table(summ.period_report(chosen), os.path.join(out, "headline"))
+
+    coded = maps.attach_codes(chosen, maps.code_lookup(*_inputs(spark, base_dir)), keep_unmatched=True)
+    coded = save_and_reload(coded, os.path.join(out, "coded"))
+    ranges = summ.value_range(coded.filter("code is not null"))
+    placed = maps.scale_positions(coded.filter("code is not null"), ranges)
+    placed = placed.unionByName(coded.filter("code is null"), allowMissingColumns=True)
+    ranks = summ.ranked_table(chosen).select(*summ.VIEW_KEYS, "name", F.col("position").alias("rank"))
+    on = [placed[c].eqNullSafe(ranks[c]) for c in (*summ.VIEW_KEYS, "name")]
+    rows = placed.join(ranks, on).select(*[placed[c] for c in placed.columns], ranks["rank"])
+    return maps.join_boundaries(rows, _chosen_features(spark, base_dir), keep_undrawn=True).select(
+        *summ.VIEW_KEYS,
+        "metric",
+        F.col("rank").cast("long").alias("rank"),
+        "name",
+        "code",
+        "total",
+        "value",
+        "vmin",
+        "vmax",
+        F.col("position").alias("scale_position"),
+        "geometry",
+    )
+
+
 # --- deliveries ------------------------------------------------------------
 
 
@@ -279,6 +323,10 @@ def detect_resent_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliv.detect_resent_exports(*_inputs(spark, base_dir))
 
 
+def near_copy_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return find_near_copies(*_inputs(spark, base_dir))
+
+
 def export_revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliv.export_revision_summary(*_inputs(spark, base_dir))
 
@@ -368,11 +416,59 @@ def national_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def publish_map_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each province's latest population map as one GeoJSON file, and its text."""
+    target = new_output_dir(spark, "map_geojson")
+    files = save_and_reload(pub.map_geojson(national_map_layer(spark, base_dir)), os.path.join(target, "table"))
+    pub.write_map_files(files, os.path.join(target, "files"))
+    return files
+
+
+def population_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pub.population_density(_current_panel(spark, base_dir), _chosen_features(spark, base_dir))
+
+
 def boundary_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     features = bnd.ingest_boundaries(tables.boundary_files(spark, base_dir))
     return nat.boundary_coverage(_current_panel(spark, base_dir), features)
 
 
+# --- areas over time ---------------------------------------------------------
+
+
+def depopulation_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.depopulation_streaks(_stored_current_panel(spark, base_dir))
+
+
+def sex_ratio_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.sex_ratio_trend(_stored_current_panel(spark, base_dir))
+
+
+def population_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projected totals of every area, written beside the backtest's errors."""
+    target = new_output_dir(spark, "projection")
+    projection = trends.population_projection(_stored_current_panel(spark, base_dir))
+    projection = save_and_reload(projection, os.path.join(target, "areas"))
+    write_table(trends.projection_errors(projection), os.path.join(target, "errors"))
+    return projection
+
+
+def _all_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures of the current register and the archive, written once and read back."""
+    figures = terr.all_figures(_current_panel(spark, base_dir), tables.archive_counts(spark, base_dir))
+    return save_and_reload(figures, new_output_dir(spark, "all_figures"))
+
+
+def area_successors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return terr.area_successors(_all_figures(spark, base_dir), tables.area_borders(spark, base_dir))
+
+
+def constant_territory_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    figures = _all_figures(spark, base_dir)
+    successors = terr.area_successors(figures, tables.area_borders(spark, base_dir))
+    return terr.constant_territory_series(figures, successors)
+
+
 # --- streams ---------------------------------------------------------------
 
 

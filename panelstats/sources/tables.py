@@ -47,10 +47,33 @@ BOUNDARY_FILES_SCHEMA = T.StructType(
     ]
 )
 
+# One row per figure of the archived yearly register; corrections have greater numbers.
+ARCHIVE_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("count_id", T.LongType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("total", T.LongType()),
+    ]
+)
+
+# One row per common border of two areas, by padded code.
+AREA_BORDERS_SCHEMA = T.StructType(
+    [
+        T.StructField("border_id", T.LongType()),
+        T.StructField("code_a", T.StringType()),
+        T.StructField("code_b", T.StringType()),
+        T.StructField("length_m", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "register_lines": REGISTER_LINES_SCHEMA,
     "deliveries": DELIVERIES_SCHEMA,
     "boundary_files": BOUNDARY_FILES_SCHEMA,
+    "archive_counts": ARCHIVE_COUNTS_SCHEMA,
+    "area_borders": AREA_BORDERS_SCHEMA,
 }
 
 
@@ -73,3 +96,11 @@ def deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boundary_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "boundary_files")
+
+
+def archive_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "archive_counts")
+
+
+def area_borders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "area_borders")
