@@ -4,8 +4,8 @@ figure per area, sex and year, and the panel built from those figures.
 Later exports revise earlier figures and the capital's feed re-sends its
 latest years many times, so one key can collect thousands of lines. The
 merge is a ``max_by`` aggregate, which combines map-side before the shuffle;
-the revision log orders lines with a range-partitioned ranking rather than a
-per-key window.
+the revision log orders lines in range partitions rather than in a per-key
+window.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelstats.functions.labels import province_of
 from panelstats.functions.numeric import percent_change
-from panelstats.operators.ranking import rank_within
+from panelstats.operators.ranking import ordered_rows, with_previous, with_running_sum
 
 FIGURE_KEY = ["code5", "sex", "period"]
 CURRENT_COLUMNS = [
@@ -125,27 +125,19 @@ def current_percent_change(panel: DataFrame) -> DataFrame:
 def revision_log(ingested: DataFrame) -> DataFrame:
     """Every change of a published figure, in publication order per key.
 
-    Lines are ranked within their key by (published_at, source_file, line_no);
-    each line meets its predecessor through an equi-join on (key, rank - 1),
-    so even a key with a very large number of re-sends is spread over tasks.
+    Lines are sorted once by key and (published_at, source_file, line_no), over
+    as many tasks as it takes, so a key with very many re-sends is spread too.
+    Each line is compared with the one before; those that change the total stay
+    and are counted.
     """
     lines = figure_lines(ingested).select(
         *FIGURE_KEY, "published_at", "source_file", "line_no", "total"
     )
     order = [F.col("published_at").asc(), F.col("source_file").asc(), F.col("line_no").asc()]
-    ranked = rank_within(lines, FIGURE_KEY, order, "_seq")
-    before = ranked.select(
-        *[F.col(c).alias(f"_p_{c}") for c in FIGURE_KEY],
-        (F.col("_seq") + 1).alias("_p_next"),
-        F.col("total").alias("old_total"),
-    )
-    on = ranked["_seq"] == before["_p_next"]
-    for c in FIGURE_KEY:
-        on = on & ranked[c].eqNullSafe(before[f"_p_{c}"])
-    paired = ranked.join(before, on, "left")
-    logged = paired.filter(F.col("old_total").isNull() | (F.col("old_total") != F.col("total")))
-    numbered = rank_within(logged, FIGURE_KEY, [F.col("_seq").asc()], "revision_no")
-    return numbered.select(
+    compared = with_previous(ordered_rows(lines, FIGURE_KEY, order), FIGURE_KEY, "total", "old_total")
+    changed = compared.filter(F.col("old_total").isNull() | (F.col("old_total") != F.col("total")))
+    logged = changed.withColumn("_one", F.lit(1).cast("long")).checkpoint()
+    return with_running_sum(logged, FIGURE_KEY, "_one", "revision_no").select(
         *FIGURE_KEY,
         "revision_no",
         "source_file",
