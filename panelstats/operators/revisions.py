@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelstats.functions.labels import province_of
 from panelstats.functions.numeric import percent_change
 from panelstats.operators.ranking import ordered_rows, with_previous, with_running_sum
+from panelstats.session import shared_dir
 
 FIGURE_KEY = ["code5", "sex", "period"]
 CURRENT_COLUMNS = [
@@ -130,9 +131,11 @@ def revision_log(ingested: DataFrame) -> DataFrame:
     Each line is compared with the one before; those that change the total stay
     and are counted.
     """
+    shared_dir(ingested.sparkSession)
+    # Written first, as dealing rows out by range reads them once more to find the ranges.
     lines = figure_lines(ingested).select(
         *FIGURE_KEY, "published_at", "source_file", "line_no", "total"
-    )
+    ).checkpoint()
     order = [F.col("published_at").asc(), F.col("source_file").asc(), F.col("line_no").asc()]
     compared = with_previous(ordered_rows(lines, FIGURE_KEY, order), FIGURE_KEY, "total", "old_total")
     changed = compared.filter(F.col("old_total").isNull() | (F.col("old_total") != F.col("total")))

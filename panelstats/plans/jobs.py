@@ -102,7 +102,7 @@ def sex_breakdown_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sort_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pn.sort_panel(_panel(spark, base_dir))
+    return pn.sort_panel(_reused_panel(spark, base_dir))
 
 
 def list_periods(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,7 +158,8 @@ def kpi_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ranked_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summ.ranked_table(_snapshot(spark, base_dir))
+    snapshot = save_and_reload(_snapshot(spark, base_dir), new_output_dir(spark, "snapshot_views"))
+    return summ.ranked_table(snapshot)
 
 
 def code_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,7 +182,7 @@ def attach_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summ.value_range(_coded(spark, base_dir))
+    return summ.value_range(_reused_coded(spark, base_dir))
 
 
 def value_range_approx(spark: SparkSession, base_dir: str) -> DataFrame:
