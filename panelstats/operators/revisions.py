@@ -68,20 +68,21 @@ def merge_into_current(current: DataFrame | None, new_lines: DataFrame) -> DataF
     )
     candidates = incoming.select(*FIGURE_KEY, "w.*", "versions")
     if current is not None:
-        candidates = current.select(*STORED_CURRENT_COLUMNS).unionByName(
-            candidates.select(*STORED_CURRENT_COLUMNS)
+        candidates = newest_figures(
+            current.select(*STORED_CURRENT_COLUMNS).unionByName(candidates.select(*STORED_CURRENT_COLUMNS))
         )
-        merged = candidates.groupBy(*FIGURE_KEY).agg(
-            F.max_by(
-                F.struct("name", "total", "source_file", "published_at", "line_no"),
-                _winner_order(),
-            ).alias("w"),
-            F.sum("versions").alias("versions"),
-        )
-        candidates = merged.select(*FIGURE_KEY, "w.*", "versions")
     return candidates.select(*STORED_CURRENT_COLUMNS)
 
 
+def newest_figures(merged: DataFrame) -> DataFrame:
+    """One stored row per key out of several that were merged apart from each other."""
+    newest = merged.groupBy(*FIGURE_KEY).agg(
+        F.max_by(F.struct("name", "total", "source_file", "published_at", "line_no"), _winner_order()).alias("w"),
+        F.sum("versions").alias("versions"),
+    )
+    return newest.select(*FIGURE_KEY, "w.*", "versions").select(*STORED_CURRENT_COLUMNS)
+
+
 def current_panel(current: DataFrame) -> DataFrame:
     """The national panel keyed by code: one row per (code5, period) that has a
     Total figure, with men and women from the same key."""

@@ -2,15 +2,20 @@
 
 ``register_upsert_stream`` keeps the current figures up to date as lines
 arrive; ``feed_volume_stream`` keeps daily counts of the capital's feed.
-Both read lines as a file stream with the declared schema, checkpoint their
-progress, and write state as epoch-stamped tables, so a stop and restart at
-any point neither loses nor double-counts a line. Seen line keys are kept as
-a table on the shared file system rather than in executor memory.
+Both read lines as a file stream with the declared schema and checkpoint their
+progress, so a stop and restart at any point neither loses nor double-counts a
+line.
+
+A micro-batch's work doesn't grow with history. Lines seen before are dropped
+by keyed state, of which a micro-batch reads only its own keys; the state lies
+on disk, with its changes in the checkpoint. Each micro-batch writes what its
+own lines add up to, as a table of its own, and readers merge these.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +27,17 @@ from panelstats.operators.revisions import (
     CURRENT_COLUMNS,
     figure_lines,
     merge_into_current,
+    newest_figures,
 )
 from panelstats.sources.tables import REGISTER_LINES_SCHEMA
 from panelstats.streaming import epochs as ep
 
-LINE_KEY_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType())]
+LINE_KEY = ["batch_id", "line_no"]
+
+# Keeps keyed state on executors' disks instead of in their memory.
+STATE_STORE = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 )
 
 STORED_CURRENT_SCHEMA = T.StructType(
@@ -80,19 +90,27 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(ep.stream_source_path(spark, source))
 
 
-def _new_lines(spark: SparkSession, batch: DataFrame, seen_table: str, epoch: int) -> DataFrame:
-    """Lines of this micro-batch whose (batch_id, line_no) no earlier epoch saw."""
-    seen = ep.read_epochs_before(spark, seen_table, LINE_KEY_SCHEMA, epoch)
-    return batch.dropDuplicates(["batch_id", "line_no"]).join(
-        seen, ["batch_id", "line_no"], "left_anti"
-    )
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, deliveries: DataFrame, state: str, epoch: int) -> None:
-    """Apply one micro-batch of raw lines to the current-figures state."""
-    seen_table = os.path.join(state, "seen")
+def _start(
+    lines: DataFrame, apply: Callable[[DataFrame, int], None], state: str, available_now: bool
+) -> StreamingQuery:
+    """Start a stream that applies each micro-batch of lines not seen before."""
+    spark = lines.sparkSession
+    writer = lines.dropDuplicates(LINE_KEY).writeStream.foreachBatch(lambda df, epoch: apply(df, int(epoch)))
+    writer = writer.option("checkpointLocation", os.path.join(state, "checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    # A query keeps the settings it was started with.
+    name, provider = STATE_STORE
+    before = spark.conf.get(name)
+    spark.conf.set(name, provider)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, before)
+
+
+def upsert_batch(spark: SparkSession, fresh: DataFrame, deliveries: DataFrame, state: str, epoch: int) -> None:
+    """Write the current figures among one micro-batch of new raw lines, and its unusable lines."""
     stage = os.path.join(state, "_staging")
-    fresh = _new_lines(spark, batch, seen_table, epoch)
     checked = with_quarantine_reason(parsed_lines(fresh, deliveries, distinct=False))
     ep.write_epoch(checked, stage, epoch)
     staged = ep.read_epoch(spark, stage, epoch, checked)
@@ -105,10 +123,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, deliveries: DataFrame, s
         epoch,
     )
     usable = figure_lines(staged.filter(F.col("reason").isNull()))
-    previous = ep.read_latest_before(spark, os.path.join(state, "current"), STORED_CURRENT_SCHEMA, epoch)
-    ep.write_epoch(merge_into_current(previous, usable), os.path.join(state, "current"), epoch)
-    # Seen keys last: a replay of this epoch recomputes everything above.
-    ep.write_epoch(staged.select("batch_id", "line_no"), seen_table, epoch)
+    ep.write_epoch(merge_into_current(None, usable), os.path.join(state, "current"), epoch)
     ep.remove_own_epoch(spark, stage, epoch)
 
 
@@ -120,25 +135,17 @@ def register_upsert_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the upsert stream; ``state`` holds checkpoint, seen keys,
-    quarantine and the current table."""
+    """Start the upsert stream; ``state`` holds checkpoint, quarantine and the
+    current figures of each micro-batch."""
     lines = line_stream(spark, source, max_files_per_trigger)
-    writer = (
-        lines.writeStream.foreachBatch(
-            lambda df, epoch: upsert_batch(spark, df, deliveries, state, int(epoch))
-        )
-        .option("checkpointLocation", os.path.join(state, "checkpoint"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(lines, lambda df, epoch: upsert_batch(spark, df, deliveries, state, epoch), state, available_now)
 
 
 def current_figures(spark: SparkSession, state: str) -> DataFrame:
-    """The current table as the stream last committed it."""
-    latest = ep.read_latest_before(spark, os.path.join(state, "current"), STORED_CURRENT_SCHEMA)
-    if latest is None:
-        return spark.createDataFrame([], STORED_CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
-    return latest.select(*CURRENT_COLUMNS)
+    """The current table as of the last micro-batch: for every key the newest
+    figure that any of them wrote."""
+    written = ep.read_epochs_before(spark, os.path.join(state, "current"), STORED_CURRENT_SCHEMA, 2**62)
+    return newest_figures(written).select(*CURRENT_COLUMNS)
 
 
 def stream_quarantine(spark: SparkSession, state: str) -> DataFrame:
@@ -158,28 +165,14 @@ def _feed_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def feed_batch(spark: SparkSession, batch: DataFrame, deliveries: DataFrame, state: str, epoch: int) -> None:
-    """Count one micro-batch's new feed lines into the per-day totals."""
-    seen_table = os.path.join(state, "seen")
-    fresh = _new_lines(spark, batch.select("batch_id", "line_no"), seen_table, epoch)
-    feed = fresh.join(_feed_deliveries(deliveries), ["batch_id"], "inner")
-    stage = os.path.join(state, "_staging")
-    ep.write_epoch(feed, stage, epoch)
-    staged = ep.read_epoch(spark, stage, epoch, feed)
-    counts = staged.groupBy("day").agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("late"), True)).alias("late_lines")
+def feed_batch(fresh: DataFrame, deliveries: DataFrame, state: str, epoch: int) -> None:
+    """Count one micro-batch's new feed lines by day."""
+    counts = (
+        fresh.join(_feed_deliveries(deliveries), ["batch_id"], "inner")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("late").alias("late_lines"))
     )
-    previous = ep.read_latest_before(spark, os.path.join(state, "counts"), DAY_COUNT_SCHEMA, epoch)
-    if previous is not None:
-        counts = (
-            previous.unionByName(counts)
-            .groupBy("day")
-            .agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
-        )
-    ep.write_epoch(counts.select("day", F.col("lines").cast("long"), F.col("late_lines").cast("long")),
-                   os.path.join(state, "counts"), epoch)
-    ep.write_epoch(staged.select("batch_id", "line_no"), seen_table, epoch)
-    ep.remove_own_epoch(spark, stage, epoch)
+    ep.write_epoch(counts, os.path.join(state, "counts"), epoch)
 
 
 def feed_volume_stream(
@@ -190,12 +183,8 @@ def feed_volume_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    lines = line_stream(spark, source, max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(
-        lambda df, epoch: feed_batch(spark, df, deliveries, state, int(epoch))
-    ).option("checkpointLocation", os.path.join(state, "checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    lines = line_stream(spark, source, max_files_per_trigger).select(*LINE_KEY)
+    return _start(lines, lambda df, epoch: feed_batch(df, deliveries, state, epoch), state, available_now)
 
 
 def feed_daily_volume(spark: SparkSession, deliveries: DataFrame, state: str) -> DataFrame:
@@ -206,9 +195,8 @@ def feed_daily_volume(spark: SparkSession, deliveries: DataFrame, state: str) ->
         .groupBy(utc_day("published_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("files"), F.sum("declared_lines").alias("declared"))
     )
-    counts = ep.read_latest_before(spark, os.path.join(state, "counts"), DAY_COUNT_SCHEMA)
-    if counts is None:
-        counts = spark.createDataFrame([], DAY_COUNT_SCHEMA)
+    written = ep.read_epochs_before(spark, os.path.join(state, "counts"), DAY_COUNT_SCHEMA, 2**62)
+    counts = written.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
     joined = days.join(counts, ["day"], "left")
     return joined.select(
         "day",

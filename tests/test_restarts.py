@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from panelstats.plans import ingest
@@ -18,6 +19,12 @@ from panelstats.streaming import register as streams
 from table_checks import assert_same_rows, data_dir, duck_over
 
 
+ARRIVING = pa.schema(
+    [("batch_id", pa.int64()), ("source_file", pa.string()), ("line_no", pa.int64())]
+    + [(name, pa.string()) for name in ("municipios", "sexo", "periodo", "total")]
+)
+
+
 def test_stream_restart_matches_batch_merge(spark):
     base = data_dir("sf0.001")
     table = pq.read_table(os.path.join(base, "register_lines.parquet"))
@@ -42,6 +49,28 @@ def test_stream_restart_matches_batch_merge(spark):
     assert_same_rows(streams.current_figures(spark, state), duck_over(base), MERGE_REGISTER_REVISIONS_SQL)
 
 
+def test_a_micro_batch_writes_and_counts_only_its_own_lines(spark):
+    """Days are those of UTC, whatever the session's time zone."""
+    folder, state = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="feed-state-")
+    late_evening = datetime(2025, 3, 1, 23, 30, tzinfo=timezone.utc)
+    files = [(b, f"f{b}", "feed", None, late_evening + timedelta(hours=b), late_evening + timedelta(hours=b + 30 * (b == 1)), 5) for b in (0, 1)]
+    schema = "batch_id long, source_file string, kind string, province_code string, published_at timestamp, received_at timestamp, declared_lines long"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        deliveries = spark.createDataFrame(files, schema)
+        for part, lines in enumerate(([(0, 2), (0, 3), (1, 2)], [(0, 3), (1, 2), (1, 3)], [(0, 2)])):
+            rows = [{"batch_id": b, "source_file": f"f{b}", "line_no": n, "municipios": None, "sexo": None, "periodo": None, "total": None} for b, n in lines]
+            pq.write_table(pa.Table.from_pylist(rows, ARRIVING), os.path.join(folder, f"part-{part}.parquet"))
+            streams.feed_volume_stream(spark, folder, deliveries, state).awaitTermination()
+        found = {str(r.day): tuple(r)[1:] for r in streams.feed_daily_volume(spark, deliveries, state).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {"2025-03-01": (1, 5, 2, 0), "2025-03-02": (1, 5, 2, 2)}
+    written = spark.read.parquet(os.path.join(state, "counts")).collect()
+    assert sorted((r.epoch, str(r.day), r.lines) for r in written) == [(0, "2025-03-01", 2), (0, "2025-03-02", 1), (1, "2025-03-02", 1)]
+
+
 def test_ingest_reruns_load_each_batch_once(spark):
     base = data_dir("odd")
     lines = tables.register_lines(spark, base)
