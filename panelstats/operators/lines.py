@@ -150,9 +150,10 @@ def is_usable(reason: str) -> F.Column:
 
 
 def usable_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Typed, deduplicated lines that pass every check, with ``published_at``."""
+    """Typed, deduplicated lines that can be loaded, with ``published_at``. One
+    with an unreadable total still tells its area's name."""
     checked = with_quarantine_reason(parsed_lines(lines, deliveries))
-    return checked.filter(F.col("reason").isNull()).select(*INGESTED_COLUMNS)
+    return checked.filter(is_usable("reason")).select(*INGESTED_COLUMNS)
 
 
 def extract_area_codes(lines: DataFrame) -> DataFrame:

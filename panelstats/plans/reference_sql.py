@@ -67,7 +67,7 @@ checked AS (
   END AS reason
   FROM parsed
 ),
-usable AS (SELECT * FROM checked WHERE reason IS NULL)
+usable AS (SELECT * FROM checked WHERE reason IS NULL OR reason = 'bad_total')
 """.format(
     code=_CODE,
     stripped=_STRIPPED,

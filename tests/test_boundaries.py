@@ -304,7 +304,13 @@ def test_body_problem_of_odd_and_large_bodies(spark):
         '{"a":1}': "not_feature_collection",
         '{"features":5}': "not_feature_collection",
         "[1]": "not_feature_collection",
+        "{'features':[]}": "invalid_json",
+        '{"features":[],"x":NaN}': "invalid_json",
+        '{"features":[{"type":"Feature","properties":{"a":-Infinity}}]}': "invalid_json",
+        '{"features":[1,2]}': None,
     }
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     found = {r.body: r.reason for r in df.withColumn("reason", bnd.body_problem("body")).collect()}
     assert found == bodies
+    files = df.selectExpr("'a' as path", "current_timestamp() as fetched_at", "body").filter("length(body) < 1000")
+    assert bnd.ingest_boundaries(files).filter("mun_code is not null").count() == 0

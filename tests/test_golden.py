@@ -16,6 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstats.operators import maps, panel, summary
+from panelstats.operators.lines import usable_lines
+from panelstats.operators.national import area_name_changes, homonym_names
 from panelstats.sources import boundaries, csv_exports
 from panelstats.sources.tables import DELIVERIES_SCHEMA
 
@@ -145,3 +147,13 @@ def test_ranges_and_map_rows(spark, golden):
     assert {r.geometry_type for r in features.collect()} == {"Polygon", "MultiPolygon"}
     multi = features.filter(F.col("mun_code") == "03004").first()
     assert json.loads(multi.geometry) == GEOJSON["features"][1]["geometry"]
+
+
+def test_names_on_lines_without_a_figure_count(spark):
+    lines = [("01001 Alfa", ".."), ("01002 Beta", "5"), ("01002 Alfa", "..")]
+    rows = [(1, "f", n, label, "Total", "2020", total) for n, (label, total) in enumerate(lines, 2)]
+    schema = "batch_id long, source_file string, line_no long, municipios string, sexo string, periodo string, total string"
+    files = spark.createDataFrame([(1, "f", "9", dt.datetime(2025, 1, 1))], "batch_id long, source_file string, province_code string, published_at timestamp")
+    usable = usable_lines(spark.createDataFrame(rows, schema), files)
+    assert [tuple(r) for r in homonym_names(usable).collect()] == [("Alfa", 2, ["01001", "01002"])]
+    assert [tuple(r) for r in area_name_changes(usable).collect()] == [("01002", 2, ["Alfa", "Beta"], "Alfa")]
