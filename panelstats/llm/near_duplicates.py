@@ -13,6 +13,11 @@ Only links that can still join two groups are examined: first every text with
 the one that is smallest in most of its buckets, then, in buckets that still hold
 several groups, the texts outside the largest group with all others. A group
 of n copies costs n comparisons, not n squared.
+
+Pages of one template share buckets without being similar enough to form a
+group. In crowded buckets, texts therefore meet only if they share one of their
+rarest shingles. Similar sets always do, while a template's own shingles are not
+among the rarest.
 """
 
 from __future__ import annotations
@@ -38,6 +43,11 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 PARITY_BITS = 1024
 
+# Texts in a bucket with several groups from which it is crowded.
+CROWDED = 64
+# Shingles are counted in so many bins to tell rare ones; the counts fit any driver.
+RARITY_BINS = 1 << 18
+
 _FACTORS = np.random.default_rng(21).integers(1, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SALTS = np.random.default_rng(22).integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 
@@ -120,6 +130,47 @@ def _similar(width: int, percent: int):
     return run
 
 
+def _rarity_bins(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(RARITY_BINS)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """In how many texts the shingles of each bin occur, counted once a shingle."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(RARITY_BINS, dtype=np.int64)
+        for batch in batches:
+            for _, words, at in hashed_words(batch["text"], lower=True):
+                for i, j in zip(at[:-1], at[1:], strict=True):
+                    total += np.bincount(_rarity_bins(shingle_set(words[i:j], width)), minlength=RARITY_BINS)
+        yield pd.DataFrame({"bin": np.flatnonzero(total), "n": total[total > 0]})
+
+    counted = texts.select("text").mapInPandas(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(RARITY_BINS, dtype=np.int64)
+    counts[counted["bin"]] = counted["n"]
+    return counts
+
+
+def rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``texts`` (``id, component, text``) with a row for each of their rarest
+    shingles, as ``key``: so many that two sets whose similarity reaches
+    ``percent`` have one of these in common."""
+    shared = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, words, at in hashed_words(batch["text"], lower=True):
+                for k, (i, j) in enumerate(zip(at[:-1], at[1:], strict=True)):
+                    own = shingle_set(words[i:j], width)
+                    # Any order will do if it is the same for all texts.
+                    order = np.lexsort((own, shared.value[_rarity_bins(own)]))
+                    keys = own[order[: len(own) - -(-percent * len(own) // 100) + 1]].view(np.int64)
+                    row = batch.iloc[first + k]
+                    yield pd.DataFrame({"key": keys, "id": row["id"], "component": row["component"]})
+
+    return texts.mapInPandas(find, "key long, id long, component long")
+
+
 def _differing_bits(left: Column, right: Column, bits: int) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(bits // 64)))
 
@@ -194,14 +245,22 @@ def near_duplicates(
         return rows.join(found, node, "left").withColumn("component", F.coalesce("component", node))
 
     members = grouped(shared.select("key", "id"), groups, "id")
-    sizes = members.groupBy("key", "component").count()
-    mixed = (
-        sizes.groupBy("key")
-        .agg(F.count("*").alias("n"), F.max(F.struct("count", "component")).alias("top"))
-        .filter("n > 1")
-        .select("key", F.col("top.component").alias("largest"))
-    )
-    open_rows = materialized(members.join(mixed, "key").join(bitmaps, "id"))
+
+    def contested(rows: DataFrame) -> DataFrame:
+        """Rows of keys that several groups share, with the key's largest group and size."""
+        sizes = rows.groupBy("key", "component").count()
+        mixed = (
+            sizes.groupBy("key")
+            .agg(F.count("*").alias("n"), F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("top"))
+            .filter("n > 1")
+            .select("key", "size", F.col("top.component").alias("largest"))
+        )
+        return rows.join(mixed, "key").select("key", "id", "component", "size", "largest")
+
+    by_band = materialized(contested(members))
+    crowded = by_band.filter(F.col("size") > CROWDED).select("id", "component").distinct().join(texts, "id")
+    by_shingle = contested(rarest_shingles(materialized(crowded), width, percent))
+    open_rows = materialized(by_band.filter(F.col("size") <= CROWDED).union(by_shingle).join(bitmaps, "id"))
     left = open_rows.filter("component <> largest").select(
         "key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("bitmaps").alias("bitmaps_a")
     )
