@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstats.llm.hash_filter import hash_filter, may_match
 from panelstats.llm.lineage import materialized
 from panelstats.llm.words import WORDS_AND_MARKS, hashed_words, windows
 
@@ -39,8 +40,6 @@ LEAST_DIGITS = 4
 # A pattern's two words are read from so many characters before the value.
 REACH = 100
 
-# A pattern's hash sets one bit of this many; only texts' word pairs whose bit is set are counted.
-BITS = 24
 PLACES = "array<struct<start:long,end:long,kind:int,pattern:long,value:long>>"
 
 
@@ -126,17 +125,9 @@ def _joined(rows: DataFrame, scores: DataFrame, key: str, by: str, copies: int =
 def pattern_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often each of ``patterns`` (``pattern``) stands in the texts, as ``(pattern, total)``.
 
-    The patterns reach the tasks as a bitmap of fixed size. Other pairs of words
-    whose bit is set are counted too; callers join on the patterns they want.
+    Some other pairs of words are counted too; callers join on the patterns they want.
     """
-    place = F.shiftrightunsigned("pattern", 64 - BITS)
-    bits = patterns.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(pattern, {64 - BITS}) & 63 as int))")).alias("bits")
-    )
-    found = bits.toPandas()
-    bitmap = np.zeros(1 << BITS - 6, dtype=np.int64)
-    bitmap[found["word"]] = found["bits"]
-    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
+    bitmap = hash_filter(patterns.select("pattern"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,7 +137,7 @@ def pattern_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
                 inside = np.ones(len(pairs) + 1, dtype=bool)
                 inside[at[1:][(at[1:] > 0) & (at[1:] <= len(pairs))] - 1] = False
                 pairs = pairs[inside[:-1]]
-                wanted = pairs[shared.value[(pairs >> np.uint64(64 - BITS)).astype(np.int64)] > 0]
+                wanted = pairs[may_match(bitmap.value, pairs)]
                 pattern, n = np.unique(wanted.view(np.int64), return_counts=True)
                 yield pd.DataFrame({"pattern": pattern, "n": n})
 

@@ -9,7 +9,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.llm.benchmark_leaks import benchmark_leaks, leak_finders
+from panelstats.llm.benchmark_leaks import benchmark_leaks
 from panelstats.llm.filter_audit import audit_filters
 from panelstats.llm.importance import resample
 from panelstats.llm.language_mixture import identify_languages, learn_languages
@@ -140,8 +140,7 @@ def document_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with that item."""
-    docs = read(spark, folder, "documents")
-    return benchmark_leaks(docs, leak_finders(docs, read(spark, folder, "benchmark")))
+    return benchmark_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
 def vocabulary_ranks() -> dict[bytes, int]:

@@ -13,11 +13,11 @@ import numpy as np
 import pytest
 from made_up_rows import ODD, prose, table
 
-from panelstats.llm.benchmark_leaks import benchmark_leaks, common_words, leak_finders, word_places
+from panelstats.llm.benchmark_leaks import Cells, benchmark_leaks, common_words, exact_copies, word_places
 from panelstats.llm.importance import kth_largest, resample
 from panelstats.llm.language_mixture import identify_languages, learn_languages
 from panelstats.llm.line_windows import drop_repeated_lines
-from panelstats.llm.near_duplicates import near_duplicates, set_parity
+from panelstats.llm.near_duplicates import near_duplicates, rarest_shingles, set_parity
 from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text, main_text
 from panelstats.llm.quality_rules import passes, rule_ablation, rule_ledger
@@ -74,6 +74,31 @@ def test_near_duplicates_in_a_family_around_the_threshold(spark):
     assert found == component
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    """Made-up pages that share about 60 % of their shingles, a few of them copied with small changes."""
+    template = prose(60, 90)
+    texts = [f"{template} {prose(1000 + n, 30)}" for n in range(160)]
+    for n in range(0, 60, 3):
+        words = texts[n].split()
+        words[100 + n % 20] = "changed"
+        texts.append(" ".join(words))
+    component = linked_groups(texts)
+    assert len(set(component.values())) == 160
+    found = {r.doc_id: r.component_id for r in near_duplicates(table(spark, list(enumerate(texts)))).collect()}
+    assert found == component
+
+
+def test_templates_do_not_make_texts_meet(spark):
+    """Four times the pages of a template share about four times the rarest shingles, not sixteen."""
+
+    def meetings(n):
+        pages = [(k, k, f"{prose(60, 90)} {prose(1000 + k, 40)}") for k in range(n)]
+        keys = rarest_shingles(table(spark, pages, "id long, component long, text string"), 5, 75)
+        return sum(r["count"] * (r["count"] - 1) // 2 for r in keys.groupBy("key").count().collect())
+
+    assert meetings(400) <= 400
+
+
 def test_parity_of_sets_never_exceeds_their_difference():
     rng = np.random.default_rng(3)
     for size in (1, 40, 900, 20_000):
@@ -118,18 +143,46 @@ def test_benchmark_copies_and_paraphrases_are_found(spark):
     changed[3] = changed[12] = changed[20] = "other"
     leaking = [(100, f"{prose(70, 90)} {items[0][1]} {prose(71, 50)}"), (101, f"{prose(72, 40)} {' '.join(changed)}")]
     docs = table(spark, [*clean, *leaking, *ODD])
-    finders = leak_finders(docs, table(spark, [*items, (8, None), (9, "short")], "item_id long, text string"))
-    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, finders).collect()}
+    benchmark = table(spark, [*items, (8, None), (9, "short")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
     assert found == {(100, 0), (101, 1)}
-    assert leak_finders(docs, table(spark, [], "item_id long, text string")) == []
+    assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+    assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
 def test_benchmark_words_outside_the_fitted_sample_are_found(spark):
     items = [(i, " ".join(f"rare{i}x{k}" for k in range(20)) + ".") for i in range(8)]
     docs = [(i, prose(i, 200)) for i in range(200)] + [(1000 + i, f"{prose(300 + i, 60)} {t} {prose(400 + i, 60)}") for i, t in items]
     docs = table(spark, docs)
-    finders = leak_finders(docs, table(spark, items, "item_id long, text string"), most_fitted=20)
-    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, finders).collect()} == {(1000 + i, i) for i, _ in items}
+    found = benchmark_leaks(docs, table(spark, items, "item_id long, text string"), most_fitted=20).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1000 + i, i) for i, _ in items}
+
+
+def test_exact_copies_equal_a_search_for_every_item(spark):
+    """Items of one to forty words, some with repeated words, in texts that also hold parts of them."""
+    rng = random.Random(12)
+    items = [(k, prose(500 + k, k % 40 + 1)) for k in range(120)] + [(200, "ba ba ba " * 9), (201, "x"), (202, " \t"), (203, None)]
+    docs = []
+    for k in range(150):
+        (_, text), (_, part) = items[rng.randrange(121)], items[rng.randrange(121)]
+        docs.append((k, f"{prose(k, rng.randrange(9))} {text.upper()}\n{prose(-k, 3)} {part[len(part) // 3:]}"))
+    docs += ODD
+    found = exact_copies(table(spark, docs, "id long, text string").repartition(4), table(spark, items, "item long, text string")).collect()
+    padded = [(i, f" {' '.join((t or '').lower().split())} ") for i, t in docs]
+    wanted = [(i, f" {' '.join((t or '').lower().split())} ") for i, t in items]
+    assert {(r.id, r["item"]) for r in found} == {(d, i) for d, text in padded for i, t in wanted if t.strip() and t in text}
+
+
+def test_cells_find_most_of_what_lies_close():
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((3000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    # Noise as long as half the vector leaves an angle with a cosine of about 0.9.
+    queries = vectors[:1000] + rng.standard_normal((1000, 48)) * 0.5 / np.sqrt(48)
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    exact = set(zip(*(a.tolist() for a in np.nonzero(queries @ vectors.T > 0.7)), strict=True))
+    found = {pair for rows, columns, _ in Cells(vectors).close(queries, np.full(1000, 0.7)) for pair in zip(rows.tolist(), columns.tolist())}
+    assert found <= exact and len(found) > 0.97 * len(exact)
 
 
 def test_common_words_is_the_longest_common_subsequence():
