@@ -9,9 +9,8 @@ more than the stage it worked on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelstats.llm.benchmark_leaks import leak_finders, leaks_nothing
+from panelstats.llm.benchmark_leaks import benchmark_leaks
 from panelstats.llm.importance import resample
 from panelstats.llm.line_windows import drop_repeated_lines
 from panelstats.llm.near_duplicates import near_duplicates
@@ -38,8 +37,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    finders = leak_finders(docs, read(spark, folder, "benchmark"))
-    return docs.filter(leaks_nothing(docs, finders, F.col("text")))
+    leaking = benchmark_leaks(docs, read(spark, folder, "benchmark")).select("doc_id")
+    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
