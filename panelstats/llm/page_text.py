@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?:script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>]).*?(?:</(?:script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])[^>]*>|\Z)
+    |<(?:script|style|noscript|template|textarea|iframe|svg|title|annotation|annotation-xml)(?=[\s/>]).*?(?:</(?:script|style|noscript|template|textarea|iframe|svg|title|annotation|annotation-xml)(?=[\s/>])[^>]*>|\Z)
     |<[!?][^>]*>
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>?
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>?
     |(?P<text>[^<]+|<)""",
     re.I | re.S | re.X,
 )
@@ -37,7 +38,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # HTML elements that stand within a line of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover".split()
 )
 # Elements that hold no part of an article.
 APART = set("head nav footer aside button select dialog menu object audio video canvas map".split())
@@ -52,6 +54,17 @@ APART_NAMES = re.compile(
     r"|slot|unit|banner|notice|consent|form|thread|menu|nav|top|bottom|left|right|primary|secondary|\d+))*(?!\S)",
     re.I,
 )
+# Words that mark such parts wherever they stand in a name, as in "wp-cookie-banner",
+# unless the name says what the element has or lacks.
+APART_WORDS = re.compile(
+    r"(?<!\S)(?!\S*(?<![^\s_-])(?:has|with|no|without|is|hide)(?![^\s_-]))\S*?(?<![^\s_-])"
+    r"(?:advert\w*|sponsored|side-?bar|comments?|responses|disqus|cookies?|consent|newsletter|sharing|share|related|breadcrumbs?)(?![^\s_-])",
+    re.I,
+)
+# Elements nested deeper than this stand beside each other, as in browsers.
+DEEPEST = 512
+# Lists of links to other pages: so many blocks in a row that are links for the most part.
+LINKS, LINKED = 3, 0.8
 # The share of a page's text from which an element holds the page, whatever its name.
 MOST = 0.8
 # Elements whose start ends an open element of the second set, as HTML defines.
@@ -76,7 +89,9 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 class Element:
     tag: str
     parent: Element | None
-    path: str
+    depth: int
+    in_article: bool
+    path: int
     apart: bool
     # Whether its name, or being a form, marks it; see _unmarked.
     named_apart: bool
@@ -86,46 +101,53 @@ class Element:
 class Block:
     element: Element
     text: str
+    # The share of the text within links.
+    linked: float = 0.0
 
 
-def _open(tag: str, attributes: str, parent: Element | None) -> Element:
-    apart = parent is not None and parent.apart or tag in APART
+def _open(tag: str, attributes: str, parent: Element, paths: dict[tuple[int, str], int]) -> Element:
+    apart = parent.apart or tag in APART
     names = ""
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         apart |= name.lower() == "hidden"
         names += " " + "".join(values)
     named_apart = False
-    within = parent
-    while within and within.tag not in ARTICLES:
-        within = within.parent
     if tag not in ARTICLES | {"html", "body"}:
-        apart |= tag == "header" and within is None
-        named_apart = tag == "form" or bool(names and APART_NAMES.search(names))
-    return Element(tag, parent, f"{parent.path if parent else ''}/{tag}{names and '.' + names.strip()}", apart, named_apart)
+        apart |= tag == "header" and not parent.in_article
+        named_apart = tag == "form" or bool(names and (APART_NAMES.search(names) or APART_WORDS.search(names)))
+    path = paths.setdefault((parent.path, f"{tag}.{names}"), len(paths) + 1)
+    return Element(tag, parent, parent.depth + 1, parent.in_article or tag in ARTICLES, path, apart, named_apart)
 
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, white space turned into one blank
     and references decoded, without scripts, styles and comments."""
     blocks: list[Block] = []
-    root = Element("", None, "", False, False)
-    at, pieces = root, []
+    paths: dict[tuple[int, str], int] = {}
+    at = Element("", None, 0, False, 0, False, False)
+    pieces: list[str] = []
+    in_link, linked = False, 0
 
     def finish() -> None:
+        nonlocal linked
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                blocks.append(Block(at, text))
+                blocks.append(Block(at, text, linked / len(text)))
             pieces.clear()
+            linked = 0
 
     for token in TOKEN.finditer(html):
         tag = (token["tag"] or "").lower()
         if token["text"]:
             pieces.append(unescape(token["text"]))
+            linked += len(pieces[-1].strip()) if in_link else 0
         elif not tag:
             continue
         elif tag in INLINE:
             pieces.append(" " if tag == "br" else "")
+            if tag == "a":
+                in_link = not token["end"] and "href" in token["attributes"].lower()
         elif token["end"]:
             finish()
             found: Element | None = at
@@ -142,7 +164,8 @@ def page_blocks(html: str) -> list[Block]:
                     at = open_one.parent
                 open_one = open_one.parent
             if tag not in VOID:
-                at = _open(tag, token["attributes"], at)
+                around = at.parent if at.depth >= DEEPEST and at.parent else at
+                at = _open(tag, token["attributes"], around, paths)
     finish()
     return blocks
 
@@ -150,7 +173,7 @@ def page_blocks(html: str) -> list[Block]:
 def path_scores(blocks: list[Block]) -> np.ndarray:
     """For each block its path's mean text length times mean punctuation, both
     smoothed over the blocks around it."""
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for b in blocks:
         sums[b.element.path] += (len(b.text), len(PUNCTUATION.findall(b.text)), 1)
     ratios = np.array([sums[b.element.path][:2] / sums[b.element.path][2] for b in blocks])
@@ -159,6 +182,18 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
     return smooth[:, 0] * (1 + smooth[:, 1])
 
 
+def _without_link_lists(blocks: list[Block]) -> list[Block]:
+    """The blocks without lists of links, such as "More stories", and their headings."""
+    kept: list[Block] = []
+    for are_links, group in groupby(blocks, key=lambda b: b.linked >= LINKED and b.element.tag not in HEADINGS):
+        run = list(group)
+        if not are_links or len(run) < LINKS:
+            kept += run
+        elif kept and kept[-1].element.tag in HEADINGS and len(kept) > 1:
+            kept.pop()
+    return kept
+
+
 def _line(element: Element) -> list[Element]:
     """The elements from the root to this one."""
     line = [element]
@@ -205,7 +240,7 @@ def _with_surroundings(article: Element, blocks: list[Block], lines: list[list[E
 
 def main_text(html: str | None) -> str:
     """The page's article, one line a block."""
-    blocks = _unmarked(page_blocks(html or ""))
+    blocks = _without_link_lists(_unmarked(page_blocks(html or "")))
     if not blocks:
         return ""
     scores = path_scores(blocks)

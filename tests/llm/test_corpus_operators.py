@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -270,6 +271,24 @@ def test_names_and_forms_around_an_article_do_not_hide_it():
     assert main_text(f"<body><main>{PARAGRAPHS}{comments}</main>") == expected
 
 
+def test_stray_quotes_links_notices_and_formulas():
+    article = f"<h1>Title</h1>{PARAGRAPHS}"
+    expected = main_text(f"<body><main>{article}</main>")
+    stories = "<h3>More stories</h3><ul>" + "".join(f"<li><a href=/{n}>{prose(n, 7)}.</a>" for n in range(4)) + "</ul>"
+    notices = "".join(f"<div class='{c}'>{prose(3, 9)}.</div>" for c in ("wp-cookie-banner", "author-comments", "social-media-share", "reader-responses"))
+    for more in (stories, notices):
+        assert main_text(f"<body><main>{article}{more}</main>") == expected
+    assert main_text(f'<body><main>{article}<p style=width:5">It\'s "quoted" and left, quickly.</p></main>').endswith('It\'s "quoted" and left, quickly.')
+    formula = "<math><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></math>"
+    assert main_text(f"<body><main>{article}<p>Here {formula} holds.</p></main>").endswith("\nHere a=2 holds.")
+
+
+def test_deep_nesting_takes_little_time():
+    start = time.process_time()
+    text = main_text("<div>word, " * 30_000)
+    assert text.count("word,") == 30_000 and time.process_time() - start < 20
+
+
 def test_headings_and_leads_beside_the_paragraphs_stay():
     menu = "<div><ul><li>Home<li>About us</ul></div>"
     entry = f"<h1>Title</h1><div class=lead>A short lead.</div><div class=entry>{PARAGRAPHS}</div><div><h2>Notes</h2><p>Short.</p></div>"
