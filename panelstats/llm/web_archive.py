@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 INDEX = "key long, url string, file string, offset long, length long, payload_digest string, record_type string"
 RECORD = "key long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload string"
 # Records closer together than GAP are read at once, up to READ bytes.
+# Archive bytes that a task reads together.
+TASK_BYTES = 8 << 20
 GAP, READ = 1 << 16, 1 << 23
 
 
@@ -138,11 +140,22 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, top = FileSystem.from_uri(folder)
         for batch in batches:
-            rows = pd.DataFrame(map(parse_record, read_ranges(batch, files, top)), columns=RECORD_COLUMNS, dtype=object)
-            yield rows
-
+            rows, held = [], 0
+            for record in read_ranges(batch, files, top):
+                rows.append(parse_record(record))
+                held += rows[-1][1]
+                if held >= READ:
+                    yield pd.DataFrame(rows, columns=RECORD_COLUMNS, dtype=object)
+                    rows, held = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=RECORD_COLUMNS, dtype=object)
+
+    # Stretches of about equal size are dealt out, so that the tasks grow with the
+    # archive and not with its small index.
+    stretch = F.floor(F.col("offset") / TASK_BYTES)
     chosen = index.select("file", "offset", "length")
-    return chosen.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(run, RECORD)
+    tasks = chosen.select("file", stretch).distinct().count()
+    return chosen.repartition(max(tasks, 1), "file", stretch).sortWithinPartitions("file", "offset").mapInPandas(run, RECORD)
 
 
 RECORD_COLUMNS = [field.split()[0] for field in RECORD.split(", ")]
