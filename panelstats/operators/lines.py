@@ -152,8 +152,13 @@ def is_usable(reason: str) -> F.Column:
 def usable_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Typed, deduplicated lines that can be loaded, with ``published_at``. One
     with an unreadable total still tells its area's name."""
+    return labelled_lines(lines, deliveries).select(*INGESTED_COLUMNS)
+
+
+def labelled_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``usable_lines`` with the ``municipios`` text as delivered."""
     checked = with_quarantine_reason(parsed_lines(lines, deliveries))
-    return checked.filter(is_usable("reason")).select(*INGESTED_COLUMNS)
+    return checked.filter(is_usable("reason")).select(*INGESTED_COLUMNS, "municipios")
 
 
 def extract_area_codes(lines: DataFrame) -> DataFrame:

@@ -14,12 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelstats.functions.labels import strip_code
+from panelstats.operators import completion
 from panelstats.operators import deliveries as deliv
+from panelstats.operators import grid
 from panelstats.operators import lines as ln
 from panelstats.operators import maps
 from panelstats.operators import national as nat
 from panelstats.operators import panel as pn
 from panelstats.operators import publishing as pub
+from panelstats.operators import regions
 from panelstats.operators import revisions as rev
 from panelstats.operators import summary as summ
 from panelstats.operators import territory as terr
@@ -425,6 +429,24 @@ def publish_map_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
     return files
 
 
+def publish_register_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each province's current figures as one file in the layout they were
+    delivered in, and its text."""
+    target = new_output_dir(spark, "register_csv")
+    lines = ln.labelled_lines(*_inputs(spark, base_dir)).filter("not is_subtotal and code is not null")
+    lines = lines.select("*", strip_code("municipios", F.col("code")).alias("label")).drop("municipios")
+    lines = save_and_reload(lines, os.path.join(target, "lines"))
+    rows = pub.register_rows(rev.merge_register_revisions(lines), lines)
+    rows = save_and_reload(rows, os.path.join(target, "rows"))
+    pub.write_register_files(rows, os.path.join(target, "files"))
+    return pub.register_csv(rows)
+
+
+def population_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest population on a grid of hundredths of a degree."""
+    return grid.population_grid(national_map_layer(spark, base_dir))
+
+
 def population_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return pub.population_density(_current_panel(spark, base_dir), _chosen_features(spark, base_dir))
 
@@ -454,6 +476,27 @@ def population_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return projection
 
 
+def complete_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The national panel with estimates for the years that areas skip."""
+    return completion.complete_panel(_stored_current_panel(spark, base_dir))
+
+
+def similar_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every area's five peers by size and development."""
+    completed = save_and_reload(complete_panel(spark, base_dir), new_output_dir(spark, "complete_panel"))
+    return completion.similar_areas(completed)
+
+
+def shrinking_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected areas that have fewer people than when the register began."""
+    return regions.shrinking_regions(_stored_current_panel(spark, base_dir), tables.area_borders(spark, base_dir))
+
+
+def minimum_size_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Today's areas grouped into regions of at least 5,000 inhabitants."""
+    return regions.minimum_size_regions(_stored_current_panel(spark, base_dir), tables.area_borders(spark, base_dir))
+
+
 def _all_figures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Figures of the current register and the archive, written once and read back."""
     figures = terr.all_figures(_current_panel(spark, base_dir), tables.archive_counts(spark, base_dir))

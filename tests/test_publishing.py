@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstats.functions.geometry import area_km2
-from panelstats.operators.publishing import map_geojson, population_density, write_map_files
+from panelstats.operators.publishing import (
+    map_geojson,
+    population_density,
+    register_csv,
+    register_rows,
+    write_map_files,
+    write_register_files,
+)
 from panelstats.session import new_output_dir
 
 SQUARE = [[0, 0], [0.01, 0], [0.01, 0.01], [0, 0.01], [0, 0]]
@@ -81,3 +88,36 @@ def test_map_files_parse_and_keep_every_character(spark):
     write_map_files(spark.createDataFrame(files), target)
     written = {p.parent.name: json.loads(p.read_text("utf-8")) for p in Path(target).glob("*/part-*")}
     assert written == {f"province_code={p}": body for p, body in parsed.items()}
+
+
+def test_register_files_in_the_delivered_layout(spark):
+    figures = [
+        ("01002", "Total", 2024, 1234.5),
+        ("01001", "Mujeres", 2024, 999.0),
+        ("01001", "Total", 2023, 12345678.0),
+        ("01001", "Total", 2024, 1000.0),
+        ("12001", "Hombres", 2024, 0.0),
+    ]
+    labels = [
+        ("01001", "Old", 1, "a", 1),
+        ("01001", "Alfa, la", 2, "a", 1),
+        ("01002", 'Peña; "d\'Or" Ł\U0001f600', 1, "a", 1),
+        ("12001", "C", 1, "a", 1),
+    ]
+    rows = register_rows(
+        spark.createDataFrame(figures, "code5 string, sex string, period int, total double"),
+        spark.createDataFrame(labels, "code5 string, label string, published_at int, source_file string, line_no long"),
+    )
+    found = {r.province_code: (r.lines, r.body) for r in register_csv(rows).collect()}
+    assert found == {
+        "1": (
+            4,
+            "Municipios;Sexo;Periodo;Total\n01001 Alfa, la;Total;2024;1.000\n01001 Alfa, la;Total;2023;12.345.678\n"
+            '01001 Alfa, la;Mujeres;2024;999\n"01002 Peña; ""d\'Or"" ??";Total;2024;1.234,5\n',
+        ),
+        "12": (1, "Municipios;Sexo;Periodo;Total\n12001 C;Hombres;2024;0\n"),
+    }
+    target = new_output_dir(spark, "register_files_test")
+    write_register_files(rows, target)
+    written = {p.parent.name: p.read_bytes() for p in Path(target).glob("*/part-*")}
+    assert written == {f"province_code={p}": body.encode("latin-1") for p, (_, body) in found.items()}
