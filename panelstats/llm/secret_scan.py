@@ -6,7 +6,8 @@ is expensive.
 The cost is that of the cheapest way to put the value together from common
 words, dates, repeated characters, keyboard walks and brute force, found by
 dynamic programming. ``password: password123`` is a placeholder;
-``pwd: 7h$Kq9!vZx`` is not.
+``pwd: 7h$Kq9!vZx`` is not. The common words are a short list of those that
+passwords are made of, and the most usual words of the texts themselves.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ COMMON_WORDS = (
     "true false string value xxxx placeholder redacted hidden sample demo dummy public private access"
 ).split()
 
+# How many words of the texts count as common. This bounds what every task holds.
+LEARNED_WORDS = 20_000
+
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "yxcvbnm", "azertyuiop")
 
 KINDS = ("assign", "access", "hex", "costly")
@@ -47,6 +51,8 @@ CREDENTIAL = re.compile(
 )
 # What follows: up to the closing quote, or without quotes up to a separator.
 VALUE = re.compile(r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"'<>,;]{6,}""")
+# A call or a lookup in a program, such as getpass.getpass() or os.environ["X"].
+EXPRESSION = re.compile(r"""[A-Za-z_.]{3,}(?:\([\w.]*\)+;?(?![^\s"'<>,;])|[(\[](?=["']))""", re.A)
 HINTS = ("pass", "pwd", "secret", "token", "api", "credential", "login", "auth")
 
 DATE = re.compile(r"(?:(?:19|20)\d\d(?:[-/.]?\d\d){0,2}|\d\d?[-/.]\d\d?[-/.](?:19|20)?\d\d)")
@@ -70,6 +76,19 @@ def word_costs(words: Sequence[str]) -> dict[str, float]:
 COMMON_COSTS = word_costs(COMMON_WORDS)
 
 
+def usual_words(docs: DataFrame, text_col: str = "text", limit: int = LEARNED_WORDS) -> list[str]:
+    """The ``limit`` words that most texts hold, the most usual first, ties in order.
+
+    Words have 3 to 24 letters and stand between blanks, with a punctuation
+    mark at most. What follows a colon or an equals sign isn't read, so that a
+    password in many copies of a text doesn't pass for a usual word.
+    """
+    prose = F.regexp_replace(F.lower(text_col), r"[:=]\s*+\S++", " : ")
+    found = F.regexp_extract_all(prose, F.lit(r"(?<!\S)(\p{L}{3,24})[.,;!?]?(?!\S)"), F.lit(1))
+    words = docs.select(F.explode(F.array_distinct(found)).alias("word")).groupBy("word").count()
+    return [r.word for r in words.orderBy(F.desc("count"), "word").limit(limit).collect()]
+
+
 def guess_cost(value: str, ranks: dict[str, float] = COMMON_COSTS, enough: float = inf) -> float:
     """The decimal logarithm of the guesses needed for ``value``, by its
     cheapest segmentation. Of a long value only as much is read as shows that
@@ -115,7 +134,9 @@ def find_secrets(text: str, least_cost: float, ranks: dict[str, float] = COMMON_
         known = {m.start(2): m.end(2) for m in assigned}
         done = 0
         for place in CREDENTIAL.finditer(text):
-            value = VALUE.match(text, place.end()) if place["quote"] is not None and place.end() >= done else None
+            if place["quote"] is None or place.end() < done:
+                continue
+            value = None if not place["quote"] and EXPRESSION.match(text, place.end()) else VALUE.match(text, place.end())
             if value and guess_cost(value[0], ranks, least_cost) >= least_cost:
                 done = value.end()
                 if known.get(value.start(), 0) < done:
@@ -128,17 +149,19 @@ def scan_secrets(
     id_col: str = "doc_id",
     text_col: str = "text",
     least_cost: float = 10.0,
-    words: Sequence[str] = COMMON_WORDS,
+    words: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per row of ``docs`` with ``secrets``, an array of (kind, start,
     end) in code points, end exclusive, ordered by start and then kind.
 
     ``least_cost`` is the number of guesses, as a power of ten, from which a
-    value in a credential's place is a secret. Texts are scanned whole; a null
-    or empty text has no secrets. Repeated rows and null ids pass through.
+    value in a credential's place is a secret. ``words`` are cheap to guess, the
+    most usual first; by default they are learned from all texts. Texts are
+    scanned whole; a null or empty text has no secrets. Repeated rows and null
+    ids pass through.
     """
-
-    ranks = word_costs(words)
+    learned = usual_words(docs, text_col) if words is None else words
+    ranks = word_costs(learned) | COMMON_COSTS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
