@@ -116,17 +116,28 @@ def passes(policy: str) -> Column:
     return F.col("failed_rules").bitwiseAND(F.lit(rule_bits(POLICIES[policy]))) == 0
 
 
-def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
-    """For every rule of a policy: the texts that fail it, and those that only
-    this rule removes, which would return if it were dropped."""
-    mask = rule_bits(POLICIES[policy])
-    patterns = ledger.groupBy(F.col("failed_rules").bitwiseAND(F.lit(mask)).alias("failed")).count()
-    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(rule_bits([r])).alias("bit")) for r in POLICIES[policy]])
+def rule_ablations(ledger: DataFrame) -> DataFrame:
+    """For every policy and each of its rules: the texts that fail the rule, and
+    those that it alone removes, which would return if it were dropped.
+
+    Only the patterns of failed rules are counted over all texts; the policies
+    are then applied to the patterns. Rules that no text fails count 0, unless
+    the ledger is empty: then there are no rows.
+    """
+    patterns = ledger.groupBy("failed_rules").count()
+    rules = F.array(
+        *[
+            F.struct(F.lit(p).alias("policy"), F.lit(r).alias("rule"), F.lit(rule_bits([r])).alias("bit"), F.lit(rule_bits(names)).alias("mask"))
+            for p, names in POLICIES.items()
+            for r in names
+        ]
+    )
+    failed = F.col("failed_rules").bitwiseAND(F.col("r.mask"))
     return (
         patterns.withColumn("r", F.explode(rules))
-        .groupBy("r.rule")
+        .groupBy("r.policy", "r.rule")
         .agg(
-            F.sum(F.when(F.col("failed").bitwiseAND(F.col("r.bit")) != 0, F.col("count")).otherwise(0)).alias("n_failed"),
-            F.sum(F.when(F.col("failed") == F.col("r.bit"), F.col("count")).otherwise(0)).alias("n_only_this"),
+            F.sum(F.when(failed.bitwiseAND(F.col("r.bit")) != 0, F.col("count")).otherwise(0)).alias("n_failed"),
+            F.sum(F.when(failed == F.col("r.bit"), F.col("count")).otherwise(0)).alias("n_only_this"),
         )
     )

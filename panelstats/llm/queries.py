@@ -18,11 +18,11 @@ from panelstats.llm.near_duplicates import near_duplicates
 from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text
 from panelstats.llm.personal_data import find_personal_data
-from panelstats.llm.quality_rules import BASE_RULES, passes, rule_bits, rule_ledger
+from panelstats.llm.quality_rules import BASE_RULES, passes, rule_ablations, rule_bits, rule_ledger
 from panelstats.llm.secret_scan import scan_secrets
 from panelstats.llm.vector_codes import encode_vectors
 from panelstats.llm.web_archive import read_archive, write_archive
-from panelstats.plans.storage import save_and_reload
+from panelstats.plans.storage import save_and_reload, write_table
 from panelstats.session import new_output_dir
 
 
@@ -97,8 +97,11 @@ def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's measurements, failed rules and the current policy's verdict."""
-    ledger = rule_ledger(read(spark, folder, "documents"))
+    """Every document's measurements, failed rules and the current policy's
+    verdict, written beside what each rule of each policy removes."""
+    target = new_output_dir(spark, "quality_rules")
+    ledger = save_and_reload(rule_ledger(read(spark, folder, "documents")), os.path.join(target, "ledger"))
+    write_table(rule_ablations(ledger), os.path.join(target, "ablations"))
     base_failed = F.col("failed_rules").bitwiseAND(F.lit(rule_bits(BASE_RULES))) != 0
     return ledger.select(
         "doc_id",

@@ -2,12 +2,14 @@
 
 A word is a run of characters other than space, tab, newline, vertical tab,
 form feed and carriage return. Texts are joined to one byte buffer and hashed
-with whole-array operations, in blocks of bounded size, so a task's memory
-does not depend on how many texts arrive together.
+with whole-array operations, in blocks of bounded size. A longer text is cut
+at white space, so a task's memory depends neither on how many texts arrive
+together nor, but for the hashes themselves, on their length.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,6 +26,7 @@ _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ORDER = np.random.default_rng(12).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BLANK = re.compile(rb"[\t-\r ]")
 _powers = np.ones((2, 1), dtype=np.uint64)
 
 
@@ -66,6 +69,15 @@ def _hash_block(block: list[bytes], lower: bool, kinds: np.ndarray, beginning: i
     return hashes, np.searchsorted(starts, firsts)
 
 
+def _parts(data: bytes) -> Iterator[bytes]:
+    """A text in parts of about ``BLOCK_BYTES``, cut at white space."""
+    start = 0
+    while len(data) - start > BLOCK_BYTES and (blank := _BLANK.search(data, start + BLOCK_BYTES)):
+        yield data[start : blank.start()]
+        start = blank.start()
+    yield data[start:]
+
+
 def hashed_words(
     texts: Sequence[str | None], lower: bool = False, kinds: np.ndarray = WORDS, beginning: int = 0
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -81,6 +93,12 @@ def hashed_words(
         if raw and size + len(data) > BLOCK_BYTES:
             yield first, *_hash_block(raw, lower, kinds, beginning)
             first, raw, size = i, [], 0
+        if len(data) > BLOCK_BYTES:
+            # Too long to share a block, so ``raw`` is empty here.
+            hashes = np.concatenate([_hash_block([part], lower, kinds, beginning)[0] for part in _parts(data)], axis=-1)
+            yield i, hashes, np.array([0, hashes.shape[-1]])
+            first = i + 1
+            continue
         raw.append(data)
         size += len(data) + 1
     if raw:

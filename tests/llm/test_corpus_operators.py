@@ -21,7 +21,7 @@ from panelstats.llm.line_windows import drop_repeated_lines
 from panelstats.llm.near_duplicates import near_duplicates, rarest_shingles, set_parity
 from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text, main_text
-from panelstats.llm.quality_rules import passes, rule_ablation, rule_ledger
+from panelstats.llm.quality_rules import passes, rule_ablations, rule_ledger
 from panelstats.llm.secret_scan import find_secrets, guess_cost, scan_secrets
 from panelstats.llm.web_archive import read_archive, write_archive
 from panelstats.session import new_output_dir
@@ -302,8 +302,12 @@ def test_rules_and_ablation(spark):
     found = {r.doc_id: r for r in ledger.withColumn("kept", passes("v2")).collect()}
     assert [found[i].kept for i in range(1, 6)] == [True, False, False, False, False]
     assert (found[3].n_words, found[3].n_repeat_words, found[4].n_words, found[5].n_symbols) == (25, 25, 0, 9)
-    removed = {r.rule: (r.n_failed, r.n_only_this) for r in rule_ablation(ledger, "v1").collect()}
-    assert removed == {"few_words": (2, 2), "repeated_words": (1, 1)}
+    removed = {(r.policy, r.rule): (r.n_failed, r.n_only_this) for r in rule_ablations(ledger).collect()}
+    assert len(removed) == 9 and removed["v1", "few_words"] == (2, 2) and removed["v1", "repeated_words"] == (1, 1)
+    assert removed["v2", "few_words"] == (2, 2) and removed["v2", "symbols"] == (1, 1)
+    # The repeated words are also too short.
+    assert removed["v2", "repeated_words"] == (1, 0)
+    assert rule_ablations(rule_ledger(table(spark, []))).count() == 0
 
 
 def test_secrets(spark):
