@@ -20,6 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelstats.llm.importance import kth_largest
+from panelstats.llm.lineage import materialized
+
 # Words that passwords are built from, the most usual first.
 COMMON_WORDS = (
     "password passwort contrasena motdepasse admin user login welcome qwerty letmein dragon monkey master "
@@ -77,7 +80,9 @@ COMMON_COSTS = word_costs(COMMON_WORDS)
 
 
 def usual_words(docs: DataFrame, text_col: str = "text", limit: int = LEARNED_WORDS) -> list[str]:
-    """The ``limit`` words that most texts hold, the most usual first, ties in order.
+    """The words that most texts hold, the most usual first, ties in order: at
+    most ``limit``, which is also all that reaches the driver. Words no more
+    usual than the first one beyond the limit are left out with it.
 
     Words have 3 to 24 letters and stand between blanks, with a punctuation
     mark at most. What follows a colon or an equals sign isn't read, so that a
@@ -85,8 +90,10 @@ def usual_words(docs: DataFrame, text_col: str = "text", limit: int = LEARNED_WO
     """
     prose = F.regexp_replace(F.lower(text_col), r"[:=]\s*+\S++", " : ")
     found = F.regexp_extract_all(prose, F.lit(r"(?<!\S)(\p{L}{3,24})[.,;!?]?(?!\S)"), F.lit(1))
-    words = docs.select(F.explode(F.array_distinct(found)).alias("word")).groupBy("word").count()
-    return [r.word for r in words.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    words = materialized(docs.select(F.explode(F.array_distinct(found)).alias("word")).groupBy("word").count())
+    if words.count() > limit:
+        words = words.filter(F.col("count") > kth_largest(words.select("count"), limit + 1))
+    return [r["word"] for r in sorted(words.collect(), key=lambda r: (-r["count"], r["word"]))]
 
 
 def guess_cost(value: str, ranks: dict[str, float] = COMMON_COSTS, enough: float = inf) -> float:

@@ -54,7 +54,8 @@ def test_usual_words_come_from_prose_only(spark):
     texts = ["The lantern, disabled.", "the lantern pwd: hunterhunter", "THE pwd=hunterhunter x9x", "the über a1b2"]
     rows = list(enumerate(texts))
     assert usual_words(table(spark, rows)) == ["the", "lantern", "pwd", "disabled", "über"]
-    assert usual_words(table(spark, rows), limit=2) == ["the", "lantern"]
+    assert usual_words(table(spark, rows), limit=3) == ["the", "lantern", "pwd"]
+    assert usual_words(table(spark, rows), limit=2) == ["the"]
     assert usual_words(table(spark, [])) == []
 
 
