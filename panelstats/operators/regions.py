@@ -19,15 +19,16 @@ def connected_regions(codes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has ``code, neighbour`` from both sides and names only ``codes``.
     In each pass a code takes the smallest region around it and then that
-    region's own region, so long chains of areas shorten quickly.
+    region's own region, so long chains of areas shorten quickly. The joins are
+    merge joins, as broadcasts would take all areas through the driver in every pass.
     """
     now = codes.select("code", F.col("code").alias("region")).checkpoint()
     while True:
-        around = links.join(now.select(F.col("code").alias("neighbour"), F.col("region").alias("near")), "neighbour")
+        around = links.join(now.select(F.col("code").alias("neighbour"), F.col("region").alias("near")).hint("merge"), "neighbour")
         least = around.groupBy("code").agg(F.min("near").alias("near"))
-        taken = now.join(least, "code", "left").select("code", "region", F.least("region", "near").alias("taken"))
+        taken = now.join(least.hint("merge"), "code", "left").select("code", "region", F.least("region", "near").alias("taken"))
         onward = now.select(F.col("code").alias("taken"), F.col("region").alias("onward"))
-        moved = taken.join(onward, "taken").select("code", F.col("region").alias("old"), F.least("taken", "onward").alias("region"))
+        moved = taken.join(onward.hint("merge"), "taken").select("code", F.col("region").alias("old"), F.least("taken", "onward").alias("region"))
         moved = moved.checkpoint()
         if moved.filter("old <> region").isEmpty():
             return moved.select("code", "region")
@@ -49,16 +50,16 @@ def shrinking_regions(panel: DataFrame, borders: DataFrame) -> DataFrame:
         .filter("to_total < from_total")
         .checkpoint()
     )
-    links = neighbours(borders).join(shrinking.select("code"), "code", "left_semi")
-    links = links.join(shrinking.select(F.col("code").alias("neighbour")), "neighbour", "left_semi").checkpoint()
-    members = shrinking.join(connected_regions(shrinking, links), "code")
+    links = neighbours(borders).join(shrinking.select("code").hint("merge"), "code", "left_semi")
+    links = links.join(shrinking.select(F.col("code").alias("neighbour")).hint("merge"), "neighbour", "left_semi").checkpoint()
+    members = shrinking.join(connected_regions(shrinking, links).hint("merge"), "code")
     sums = members.groupBy("region").agg(
         F.count(F.lit(1)).alias("region_areas"),
         F.count_distinct("province_code").alias("region_provinces"),
         F.sum("from_total").alias("region_from"),
         F.sum("to_total").alias("region_to"),
     )
-    return members.select(F.col("code").alias("code5"), "region").join(sums, "region").select("code5", *sums.columns)
+    return members.select(F.col("code").alias("code5"), "region").join(sums.hint("merge"), "region").select("code5", *sums.columns)
 
 
 def merge_small(totals: dict[str, float], borders: list[tuple[str, str, float]], least: float) -> dict[str, str]:

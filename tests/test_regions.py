@@ -30,6 +30,13 @@ def test_a_long_chain_is_one_region(spark):
     assert {r.region for r in found} == {min(codes)} and len(found) == 60
 
 
+def test_areas_are_not_broadcast_to_find_regions(spark):
+    rows = [(f"{k:05d}", y, "1", "A", 10.0 - y) for k in range(9) for y in (1, 2)]
+    found = shrinking_regions(spark.createDataFrame(rows, PANEL), spark.createDataFrame([("00001", "00002", 1)], BORDERS))
+    assert len(found.collect()) == 9
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_areas_join_their_longest_border(spark):
     rows = [("01001", 900.0), ("01002", 4500.0), ("01003", 7000.0), ("01004", 10.0), ("02001", 20.0), ("02002", 30.0)]
     rows = [(c, 2024, c[1], "A", t) for c, t in rows] + [("01009", 2023, "1", "A", 5.0)]
