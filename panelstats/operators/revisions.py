@@ -43,8 +43,9 @@ def figure_lines(ingested: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order() -> F.Column:
-    return F.struct("published_at", "source_file", "line_no")
+def _winner() -> F.Column:
+    """The newest line. What orders lines comes first, so each field is kept and sent only once."""
+    return F.max(F.struct("published_at", "source_file", "line_no", "name", "total")).alias("w")
 
 
 def merge_register_revisions(ingested: DataFrame) -> DataFrame:
@@ -61,9 +62,7 @@ def merge_into_current(current: DataFrame | None, new_lines: DataFrame) -> DataF
     each (batch_id, line_no) once and none already merged.
     """
     incoming = new_lines.groupBy(*FIGURE_KEY).agg(
-        F.max_by(
-            F.struct("name", "total", "source_file", "published_at", "line_no"), _winner_order()
-        ).alias("w"),
+        _winner(),
         F.count(F.lit(1)).alias("versions"),
     )
     candidates = incoming.select(*FIGURE_KEY, "w.*", "versions")
@@ -77,7 +76,7 @@ def merge_into_current(current: DataFrame | None, new_lines: DataFrame) -> DataF
 def newest_figures(merged: DataFrame) -> DataFrame:
     """One stored row per key out of several that were merged apart from each other."""
     newest = merged.groupBy(*FIGURE_KEY).agg(
-        F.max_by(F.struct("name", "total", "source_file", "published_at", "line_no"), _winner_order()).alias("w"),
+        _winner(),
         F.sum("versions").alias("versions"),
     )
     return newest.select(*FIGURE_KEY, "w.*", "versions").select(*STORED_CURRENT_COLUMNS)

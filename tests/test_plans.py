@@ -11,6 +11,7 @@ from panelstats.operators import lines as ln
 from panelstats.operators import maps, national, revisions
 from panelstats.operators import panel as pn
 from panelstats.operators import summary as summ
+from panelstats.plans import jobs
 from panelstats.sources import boundaries as bnd
 from panelstats.sources import tables
 
@@ -95,3 +96,7 @@ def test_filters_do_not_evaluate_the_display_name(inputs):
         conditions = _filter_conditions(df._jdf.queryExecution().optimizedPlan())
         assert conditions, name
         assert not any("els|les" in c for c in conditions), name
+
+
+def test_national_panel_shuffles_no_lines_to_find_copies(spark):
+    assert "Exchange hashpartitioning(batch_id" not in plan_of(jobs._current_panel(spark, data_dir("sf0.001")))
