@@ -175,11 +175,21 @@ def _differing_bits(left: Column, right: Column, bits: int) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(bits // 64)))
 
 
+def _differing_bits_of_all(left: Column, right: Column) -> Column:
+    """The same by a loop over the arrays: slower, but of little code for any length."""
+    apart = F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(apart, F.lit(0), lambda x, y: x + y)
+
+
 def _may_be_similar(left: str, right: str, percent: int) -> Column:
-    """Whether the bitmaps of two texts leave room for a similarity of ``percent``."""
+    """Whether the bitmaps of two texts leave room for a similarity of ``percent``.
+
+    The few pairs whose sketches agree are compared by a loop. With all bits written
+    out, Spark's code for a join would be too long for Java to compile, and every
+    pair many times slower."""
     a, b = F.col(left), F.col(right)
     samples_agree = _differing_bits(a.sketch, b.sketch, SKETCH_BITS) <= most_differing_bits(percent / 100)
-    sets_agree = (100 + percent) * _differing_bits(a.parity, b.parity, PARITY_BITS) <= (100 - percent) * (
+    sets_agree = (100 + percent) * _differing_bits_of_all(a.parity, b.parity) <= (100 - percent) * (
         a.n_shingles + b.n_shingles
     )
     return samples_agree & sets_agree

@@ -13,12 +13,13 @@ from zlib import crc32
 import numpy as np
 import pytest
 from made_up_rows import ODD, prose, table
+from pyspark.sql import functions as F
 
 from panelstats.llm.benchmark_leaks import Cells, benchmark_leaks, common_words, exact_copies, word_places
 from panelstats.llm.importance import kth_largest, resample
 from panelstats.llm.language_mixture import identify_languages, learn_languages
 from panelstats.llm.line_windows import drop_repeated_lines
-from panelstats.llm.near_duplicates import near_duplicates, rarest_shingles, set_parity
+from panelstats.llm.near_duplicates import _may_be_similar, near_duplicates, rarest_shingles, set_parity
 from panelstats.llm.packing import pack_documents, read_ranks
 from panelstats.llm.page_text import extract_main_text, main_text
 from panelstats.llm.quality_rules import passes, rule_ablations, rule_ledger
@@ -100,6 +101,19 @@ def test_templates_do_not_make_texts_meet(spark):
     assert meetings(400) <= 400
 
 
+def test_java_compiles_the_comparison_of_bitmaps(spark):
+    """Java only interprets methods of more than 8,000 bytes."""
+    numbers = spark.range(9).withColumn("key", F.col("id") % 2)
+    bits = F.struct(*[F.array(*[F.xxhash64("id", F.lit(k)) for k in range(n)]).alias(c) for n, c in ((8, "sketch"), (16, "parity"))], F.col("id").alias("n_shingles"))
+    rows = numbers.withColumn("bits", bits).localCheckpoint()
+    pairs = rows.withColumnRenamed("bits", "left").join(rows.select("key", F.col("bits").alias("right")).hint("merge"), "key")
+    plan = pairs.filter(_may_be_similar("left", "right", 75))._jdf.queryExecution().sparkPlan()
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(
+        spark._jvm.org.apache.spark.sql.execution.QueryExecution.prepareExecutedPlan(spark._jsparkSession, plan)
+    )
+    assert max(code.apply(k)._3().maxMethodCodeSize() for k in range(code.size())) <= 8000
+
+
 def test_parity_of_sets_never_exceeds_their_difference():
     rng = np.random.default_rng(3)
     for size in (1, 40, 900, 20_000):
