@@ -15,7 +15,7 @@ import pytest
 from made_up_rows import ODD, prose, table
 from pyspark.sql import functions as F
 
-from panelstats.llm.benchmark_leaks import Cells, benchmark_leaks, common_words, exact_copies, word_places
+from panelstats.llm.benchmark_leaks import Cells, benchmark_leaks, buckets, common_words, exact_copies, latent_vectors, word_places
 from panelstats.llm.importance import kth_largest, resample
 from panelstats.llm.language_mixture import identify_languages, learn_languages
 from panelstats.llm.line_windows import drop_repeated_lines
@@ -25,6 +25,7 @@ from panelstats.llm.page_text import extract_main_text, main_text
 from panelstats.llm.quality_rules import passes, rule_ablations, rule_ledger
 from panelstats.llm.secret_scan import find_secrets, guess_cost, scan_secrets
 from panelstats.llm.web_archive import read_archive, write_archive
+from panelstats.llm.words import hashed_words
 from panelstats.session import new_output_dir
 
 def shingles(text):
@@ -103,10 +104,10 @@ def test_templates_do_not_make_texts_meet(spark):
 
 def test_java_compiles_the_comparison_of_bitmaps(spark):
     """Java only interprets methods of more than 8,000 bytes."""
-    numbers = spark.range(9).withColumn("key", F.col("id") % 2)
-    bits = F.struct(*[F.array(*[F.xxhash64("id", F.lit(k)) for k in range(n)]).alias(c) for n, c in ((8, "sketch"), (16, "parity"))], F.col("id").alias("n_shingles"))
-    rows = numbers.withColumn("bits", bits).localCheckpoint()
-    pairs = rows.withColumnRenamed("bits", "left").join(rows.select("key", F.col("bits").alias("right")).hint("merge"), "key")
+    bits = "struct<sketch: array<long>, parity: array<long>, n_shingles: long>"
+    rows = table(spark, [(1, k, ([k] * 8, [k] * 16, 9)) for k in range(9)], f"key long, id long, bits {bits}")
+    others = rows.select("key", F.col("id").alias("other"), F.col("bits").alias("right"))
+    pairs = rows.withColumnRenamed("bits", "left").join(others.hint("merge"), "key").filter("id < other")
     plan = pairs.filter(_may_be_similar("left", "right", 75))._jdf.queryExecution().sparkPlan()
     code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(
         spark._jvm.org.apache.spark.sql.execution.QueryExecution.prepareExecutedPlan(spark._jsparkSession, plan)
@@ -173,6 +174,13 @@ def test_benchmark_words_outside_the_fitted_sample_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1000 + i, i) for i, _ in items}
 
 
+def test_words_of_all_texts_get_latent_vectors(spark):
+    texts = [f"first{k} second{k}" for k in range(300)]
+    vectors = latent_vectors(table(spark, [(t,) for t in texts], "text string"), table(spark, [("an item",)], "text string"))
+    ((_, words, _),) = hashed_words(texts)
+    assert np.abs(vectors[buckets(words)]).max(axis=1).min() > 0
+
+
 def test_exact_copies_equal_a_search_for_every_item(spark):
     """Items of one to forty words, some with repeated words, in texts that also hold parts of them."""
     rng = random.Random(12)
