@@ -100,3 +100,19 @@ def test_filters_do_not_evaluate_the_display_name(inputs):
 
 def test_national_panel_shuffles_no_lines_to_find_copies(spark):
     assert "Exchange hashpartitioning(batch_id" not in plan_of(jobs._current_panel(spark, data_dir("sf0.001")))
+
+
+def _lines_moved(spark, df) -> int:
+    """How often a plan without broadcasts shuffles rows of the lines table by batch or file."""
+    return plan_of(df).count("Exchange hashpartitioning(batch_id") + plan_of(df).count("Exchange hashpartitioning(source_file")
+
+
+def test_lines_move_once_to_find_copies_and_their_delivery(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines, files = tables.register_lines(spark, data_dir("sf0.001")), tables.deliveries(spark, data_dir("sf0.001"))
+        # One shuffle for the lines and one for the deliveries.
+        assert _lines_moved(spark, ln.parsed_lines(lines, files)) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
