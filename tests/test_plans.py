@@ -11,6 +11,7 @@ from panelstats.operators import lines as ln
 from panelstats.operators import maps, national, revisions
 from panelstats.operators import panel as pn
 from panelstats.operators import summary as summ
+from panelstats.operators.deliveries import detect_resent_exports
 from panelstats.plans import jobs
 from panelstats.sources import boundaries as bnd
 from panelstats.sources import tables
@@ -116,3 +117,10 @@ def test_lines_move_once_to_find_copies_and_their_delivery(spark):
         assert _lines_moved(spark, ln.parsed_lines(lines, files)) == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_move_once_to_find_copies_within_their_file(inputs):
+    """All uses of the lines bring them together by file, not by their whole content."""
+    plan = plan_of(detect_resent_exports(*inputs[:2]))
+    assert "Exchange hashpartitioning(source_file" in plan
+    assert not re.search(r"Exchange hashpartitioning\(source_file#\d+, line_no#\d+L, municipios", plan)
