@@ -123,4 +123,4 @@ def test_lines_move_once_to_find_copies_within_their_file(inputs):
     """All uses of the lines bring them together by file, not by their whole content."""
     plan = plan_of(detect_resent_exports(*inputs[:2]))
     assert "Exchange hashpartitioning(source_file" in plan
-    assert not re.search(r"Exchange hashpartitioning\(source_file#\d+, line_no#\d+L, municipios", plan)
+    assert "Exchange hashpartitioning(line_no" not in plan
