@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.labels import province_of
-from panelstats.functions.numeric import percent_change
+from panelstats.functions.numeric import parse_locale_number, percent_change
+from panelstats.operators.lines import SEXES, described, sex_of
+from panelstats.operators.panel import MEASURES
 from panelstats.operators.ranking import ordered_rows, with_previous, with_running_sum
 from panelstats.session import shared_dir
 
@@ -104,6 +106,42 @@ def current_panel(current: DataFrame) -> DataFrame:
     )
 
 
+def newest_panel(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``current_panel`` straight from delivered lines, without the figures' versions.
+
+    A file gives an area's total, men and women of a year in lines of their own.
+    They become one row before labels are read and deliveries joined, in an
+    aggregate over numbers only, which needs no sorting. Copies of a line never
+    change which one is newest, so none are looked for.
+    """
+    figures = lines.select(
+        "source_file",
+        "batch_id",
+        "municipios",
+        "periodo",
+        "line_no",
+        sex_of("sexo").alias("sex"),
+        parse_locale_number("total").alias("total"),
+    ).filter(F.col("sex").isin(*SEXES))
+    picks = []
+    for out, sex in MEASURES.items():
+        at = F.when((F.col("sex") == sex) & F.col("total").isNotNull(), F.col("line_no"))
+        picks += [F.max(at).alias(f"{out}_line"), F.max_by("total", at).alias(out)]
+    by_label = figures.groupBy("source_file", "batch_id", "municipios", "periodo").agg(*picks)
+    rows = described(by_label, deliveries).filter("delivered and not is_subtotal")
+
+    def newest(out: str, *carry: str) -> F.Column:
+        order = F.struct("published_at", "source_file", f"{out}_line", *carry, out)
+        # Tested here, as a filter would be pushed down and read the label of every line.
+        figure = F.expr(f"code is not null and period is not null and {out}_line is not null")
+        return F.max(F.when(figure, order)).alias(f"_{out}")
+
+    wide = rows.groupBy("code5", "period").agg(newest("total", "name"), newest("men"), newest("women"))
+    return wide.filter("_total is not null").select(
+        "code5", "period", province_of("code5").alias("province_code"), "_total.name", "_total.total", "_men.men", "_women.women"
+    )
+
+
 def national_axis(panel: DataFrame) -> DataFrame:
     """Distinct non-null years of the national panel with the previous one.
     The window runs over the distinct years only."""

@@ -16,7 +16,7 @@ from panelstats.plans import jobs
 from panelstats.sources import boundaries as bnd
 from panelstats.sources import tables
 
-from table_checks import data_dir
+from table_checks import data_dir, spark_rows
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -124,3 +124,35 @@ def test_lines_move_once_to_find_copies_within_their_file(inputs):
     plan = plan_of(detect_resent_exports(*inputs[:2]))
     assert "Exchange hashpartitioning(source_file" in plan
     assert "Exchange hashpartitioning(line_no" not in plan
+
+
+def _steps_before_lines_move(df) -> list[str]:
+    """For every scan of delivered labels, the steps between it and the first shuffle."""
+    steps = plan_of(df).splitlines()
+    found = []
+    for at, step in enumerate(steps):
+        if "FileScan" in step and "municipios" in step:
+            moved = max(k for k in range(at) if "Exchange hashpartitioning" in steps[k])
+            found.append("\n".join(steps[moved + 1 : at]))
+    assert found
+    return found
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_national_panel_combines_lines_before_they_move(spark, no_small_tables):
+    for steps in _steps_before_lines_move(jobs._current_panel(spark, data_dir("sf0.001"))):
+        assert "HashAggregate" in steps
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_national_panel_equals_that_of_merged_revisions(spark, name):
+    lines, files = tables.register_lines(spark, data_dir(name)), tables.deliveries(spark, data_dir(name))
+    merged = revisions.merge_register_revisions(ln.usable_lines(lines, files))
+    assert spark_rows(revisions.newest_panel(lines, files)) == spark_rows(revisions.current_panel(merged))
