@@ -151,6 +151,11 @@ def test_national_panel_combines_lines_before_they_move(spark, no_small_tables):
         assert "HashAggregate" in steps
 
 
+def test_code_dictionary_combines_lines_before_they_move(inputs, no_small_tables):
+    for steps in _steps_before_lines_move(maps.code_lookup(*inputs[:2])):
+        assert "HashAggregate" in steps
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_national_panel_equals_that_of_merged_revisions(spark, name):
     lines, files = tables.register_lines(spark, data_dir(name)), tables.deliveries(spark, data_dir(name))
