@@ -11,7 +11,7 @@ from panelstats.operators import lines as ln
 from panelstats.operators import maps, national, revisions
 from panelstats.operators import panel as pn
 from panelstats.operators import summary as summ
-from panelstats.operators.deliveries import detect_resent_exports
+from panelstats.operators.deliveries import default_dashboard_view, detect_resent_exports
 from panelstats.plans import jobs
 from panelstats.sources import boundaries as bnd
 from panelstats.sources import tables
@@ -156,6 +156,11 @@ def test_code_dictionary_combines_lines_before_they_move(inputs, no_small_tables
         assert "HashAggregate" in steps
 
 
+def test_opening_view_moves_only_lines_of_chosen_exports(inputs, no_small_tables):
+    for steps in _steps_before_lines_move(default_dashboard_view(inputs[1], inputs[0])):
+        assert "BroadcastHashJoin" in steps
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_national_panel_equals_that_of_merged_revisions(spark, name):
     lines, files = tables.register_lines(spark, data_dir(name)), tables.deliveries(spark, data_dir(name))
