@@ -166,3 +166,10 @@ def test_national_panel_equals_that_of_merged_revisions(spark, name):
     lines, files = tables.register_lines(spark, data_dir(name)), tables.deliveries(spark, data_dir(name))
     merged = revisions.merge_register_revisions(ln.usable_lines(lines, files))
     assert spark_rows(revisions.newest_panel(lines, files)) == spark_rows(revisions.current_panel(merged))
+
+
+def test_panel_moves_lines_only_by_file(inputs, no_small_tables):
+    """Lines that met their delivery by file need no second shuffle for the pivot."""
+    plan = plan_of(pn.build_panel(*inputs[:2]))
+    # One shuffle for the lines and one for the deliveries.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
