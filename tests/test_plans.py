@@ -173,3 +173,9 @@ def test_panel_moves_lines_only_by_file(inputs, no_small_tables):
     plan = plan_of(pn.build_panel(*inputs[:2]))
     # One shuffle for the lines and one for the deliveries.
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_boundary_files_are_dealt_out_before_they_are_parsed(inputs):
+    parsing, *scan = plan_of(bnd.ingest_boundaries(inputs[2])).split("Exchange hashpartitioning(path")
+    assert "from_json" in parsing
+    assert scan and "from_json" not in scan[0], scan
